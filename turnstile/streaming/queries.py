@@ -80,4 +80,4 @@ def dead_letter_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_dir(spark, "dead-letters")
     stream = message_stream(spark, tables_dir)
     _await(jobs.ingest_events(stream, f"{work}/landing", f"{work}/dead_letters", f"{work}/checkpoint"))
-    return spark.read.schema(jobs.DEAD_LETTER_SCHEMA).json(f"{work}/dead_letters")
+    return jobs.read_dead_letters(spark, f"{work}/dead_letters")
