@@ -37,8 +37,13 @@ def _with_fields(raw: DataFrame, keep: list[str]) -> DataFrame:
     evaluates them once per row instead of once per use.  A body is an object
     when it parses and its first non-blank character is ``{``.
     """
-    parsed = raw.select(*keep, F.try_parse_json(F.col("payload")).alias("_v"),
-                        F.col("payload").rlike(r"^[ \t\r\n]*\{").alias("_brace"))
+    # The parse comes out of a one-row generator: later filters (such as
+    # "accepted") cannot be pushed below a generator's output, so the body is
+    # parsed once, after the scan is spread, instead of again inside each
+    # pushed-down filter.
+    parsed = raw.select(*keep, F.inline(F.array(F.struct(
+        F.try_parse_json(F.col("payload")).alias("_v"),
+        F.col("payload").rlike(r"^[ \t\r\n]*\{").alias("_brace")))))
     staged = parsed.select(
         *keep, (F.col("_v").isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))).alias("is_object"),
         *[_field(F.col("_v"), n).alias(f"_f_{n}") for n in CONTRACT_FIELDS])
