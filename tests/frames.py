@@ -11,6 +11,8 @@ import pandas as pd
 def _cell(v):
     if v is None or v is pd.NaT:
         return ""
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "shape") and getattr(v, "ndim", 0) > 0):
+        return str([_cell(x) for x in list(v)])
     if isinstance(v, float):
         if math.isnan(v):
             return ""

@@ -118,8 +118,9 @@ def person_daily_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.when(F.col("dm_direction_id") == 1, F.col("timestamp"))).alias("first_in"),
         F.max(F.when(F.col("dm_direction_id") == 2, F.col("timestamp"))).alias("last_out"),
         F.count("*").alias("passages"))
+    # Whole seconds elapsed, truncating the exact difference.
     span = F.when(F.col("last_out") > F.col("first_in"),
-                  F.unix_seconds("last_out") - F.unix_seconds("first_in")).cast("long")
+                  F.floor((F.unix_micros("last_out") - F.unix_micros("first_in")) / F.lit(1_000_000))).cast("long")
     return out.select("person_key", "dm_date_id", "first_in", "last_out", span.alias("span_seconds"), "passages")
 
 
