@@ -10,7 +10,6 @@ from turnstile.operators.dimensions import build_calendar
 from turnstile.plans import core
 from turnstile.plans.activity import card_visit_sessions
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
 
 
 def _date_text(d) -> str:
