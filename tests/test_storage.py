@@ -91,14 +91,15 @@ def test_incremental_fact_and_marts_equal_full_rebuild(spark, data_dir, scratch)
     warehouse.ensure_layout(spark, root)
     for e in warehouse.LOAD_ORDER:
         warehouse.load_entity(spark, root, e, core.snapshot_lines(spark, tables_dir, e), "r0")
-    accepted = core.accepted_messages(spark, tables_dir).select(*jobs.LANDING_COLUMNS)
+    accepted = core.accepted_messages(spark, tables_dir).select(*jobs.LANDING_COLUMNS,
+                                                                F.to_date("timestamp").alias("event_date"))
     cut = dt.datetime(2026, 3, 15)
     # Land in two publish-time slices and load the fact after each.
-    wh.append(accepted.filter(F.col("publish_time") < F.lit(cut)), root, "landing", "fk_passage")
+    wh.append(accepted.filter(F.col("publish_time") < F.lit(cut)), root, "landing", "fk_passage", "event_date")
     warehouse.load_fact(spark, root, "r1", lookback_hours=None)
     warehouse.refresh_throughput(spark, root)
     warehouse.refresh_analysis(spark, root)
-    wh.append(accepted.filter(F.col("publish_time") >= F.lit(cut)), root, "landing", "fk_passage")
+    wh.append(accepted.filter(F.col("publish_time") >= F.lit(cut)), root, "landing", "fk_passage", "event_date")
     warehouse.load_fact(spark, root, "r2", lookback_hours=None)
     warehouse.refresh_throughput(spark, root)
     warehouse.refresh_analysis(spark, root)

@@ -182,29 +182,24 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per UTC day: messages, accepted, passages, facts, errors,
-    cards and people."""
+    cards and people.
+
+    Three aggregates: messages by publish day; staged passages by event day
+    (passages, facts, errors and distinct cards are conditional counts of
+    the same rows); people by event day of their facts."""
     from turnstile.plans.activity import person_department_as_of
 
     c = core.classified_messages(spark, tables_dir)
-    f, e = core.facts_and_errors(spark, tables_dir)
-    p = core.passages(spark, tables_dir).filter(F.col("timestamp").isNotNull())
-    pd = person_department_as_of(spark, tables_dir)
-
-    def n(df, day, name, distinct=None):
-        agg = F.count("*") if distinct is None else F.count_distinct(distinct)
-        return df.groupBy(day.alias("day")).agg(agg.alias(name))
-
-    parts = [
-        n(c, F.to_date("publish_time"), "messages"),
-        n(c.filter(F.col("accepted")), F.to_date("publish_time"), "accepted"),
-        n(p, F.to_date("timestamp"), "passages"),
-        n(f, F.to_date("timestamp"), "facts"),
-        n(e.filter(F.col("timestamp").isNotNull()), F.to_date("timestamp"), "errors"),
-        n(f, F.to_date("timestamp"), "cards", "dm_passcard_key"),
-        n(pd.filter(F.col("person_key").isNotNull()), F.to_date("timestamp"), "persons", "person_key"),
-    ]
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.join(x, "day", "full")
+    by_publish = c.groupBy(F.to_date("publish_time").alias("day")).agg(
+        F.count("*").alias("messages"), F.count_if(F.col("accepted")).alias("accepted"))
+    staged = core.staged_facts(spark, tables_dir).filter(F.col("timestamp").isNotNull()).withColumn(
+        "cause", fx.error_cause())
+    is_fact = F.col("cause").isNull()
+    by_event = staged.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count("*").alias("passages"), F.count_if(is_fact).alias("facts"), F.count_if(~is_fact).alias("errors"),
+        F.count_distinct(F.when(is_fact, F.col("dm_passcard_key"))).alias("cards"))
+    people = person_department_as_of(spark, tables_dir).filter(F.col("person_key").isNotNull()).groupBy(
+        F.to_date("timestamp").alias("day")).agg(F.count_distinct("person_key").alias("persons"))
+    out = by_publish.join(by_event, "day", "full").join(people, "day", "full")
     cols = ["messages", "accepted", "passages", "facts", "errors", "cards", "persons"]
     return out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])

@@ -52,7 +52,7 @@ TABLES = [
 SCHEMAS = {name: schema for _, name, schema, _ in TABLES}
 SCHEMAS["fk_passage_landing"] = ("message_id bigint, publish_time timestamp, id string, dm_gate_key bigint, "
                                  "dm_passcard_key bigint, dm_status_id bigint, dm_direction_id bigint, "
-                                 "timestamp timestamp")
+                                 "timestamp timestamp, event_date date")
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
@@ -272,16 +272,26 @@ def load_fact(spark: SparkSession, root: str, run_id: str, lookback_hours: int |
         rows = landing
         if mark is not None and lookback_hours is not None:
             since = F.lit(mark) - F.make_dt_interval(hours=F.lit(lookback_hours))
-            rows = landing.filter(F.col("timestamp").isNull() | (F.col("timestamp") > since))
-            seen = fact.filter(F.col("timestamp") > since).select("id").unionByName(
-                errors.filter(F.col("timestamp").isNull() | (F.col("timestamp") > since)).select("id"))
+            # Day predicates prune partitions; the time predicates are exact.
+            since_day = F.to_date(since)
+            rows = landing.filter(F.col("event_date").isNull() | (F.col("event_date") >= since_day)).filter(
+                F.col("timestamp").isNull() | (F.col("timestamp") > since))
+            seen = fact.filter(F.col("dm_date_id") >= date_key(since)).filter(F.col("timestamp") > since).select(
+                "id").unionByName(errors.filter(F.col("dm_date_id").isNull() | (F.col("dm_date_id") >= date_key(since)))
+                                  .filter(F.col("timestamp").isNull() | (F.col("timestamp") > since)).select("id"))
         else:
             seen = fact.select("id").unionByName(errors.select("id"))
         rows = rows.join(seen, "id", "left_anti")
     else:
-        rows = landing.filter(date_key("timestamp").isin(*days))
-    passages = msg.distinct_passages(rows)
-    facts, errs = fx.split_unresolved(fx.enrich(passages, gates, cards))
+        first, last = min(days), max(days)
+        rows = landing.filter(date_key("event_date").between(first, last)).filter(date_key("timestamp").isin(*days))
+    passages = msg.distinct_passages(rows.drop("event_date"))
+    # Staging holds this run's resolved rows once: the fact, the error table
+    # and the load log all read it, so nothing is recomputed against tables
+    # this run is writing, and a lost executor re-reads instead of re-joining.
+    wh.overwrite(fx.enrich(passages, gates, cards), root, "staging", "fk_passage")
+    staged = wh.read(spark, root, "staging", "fk_passage")
+    facts, errs = fx.split_unresolved(staged)
     errs = errs.withColumn("dm_date_id", date_key("timestamp"))
     facts = facts.select(*[c for c in fx.FACT_COLUMNS if c != "dm_date_id"], "dm_date_id")
     if days is None:
