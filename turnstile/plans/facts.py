@@ -100,9 +100,22 @@ def top_cards_per_gate(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
     f = core.facts(spark, tables_dir)
     counts = f.groupBy(F.col("dm_gate_key").cast("string").alias("gate_key"), "dm_passcard_key").agg(
         F.count("*").alias("passages"))
-    w = Window.partitionBy("gate_key").orderBy(F.col("passages").desc(), F.col("dm_passcard_key"))
-    return counts.withColumn("card_rank", F.row_number().over(w)).filter(F.col("card_rank") <= k).select(
-        "gate_key", F.col("card_rank").cast("int"), "dm_passcard_key", "passages")
+    return top_k_per_group(counts, "gate_key", "dm_passcard_key", "passages", k, "card_rank")
+
+
+def top_k_per_group(counts: DataFrame, group: str, item: str, value: str, k: int, rank_name: str,
+                    buckets: int = 64) -> DataFrame:
+    """The ``k`` items with the largest ``value`` per group (ties: smaller
+    item), in two stages: first within hash buckets of items, then among the
+    at most ``k * buckets`` survivors of each group.  A busy group's items
+    are ranked by many tasks, never all by one."""
+    order = [F.col(value).desc(), F.col(item)]
+    bucket = F.pmod(F.xxhash64(item), F.lit(buckets))
+    local = counts.withColumn("_b", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(group, "_b").orderBy(*order))).filter(F.col("_r") <= k)
+    ranked = local.withColumn(rank_name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.filter(F.col(rank_name) <= k).select(
+        group, F.col(rank_name).cast("int").alias(rank_name), item, value)
 
 
 def weekend_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

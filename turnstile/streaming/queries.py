@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.plans import core
-from turnstile.session import scratch_dir
+from turnstile.session import cut_lineage, scratch_dir
 from turnstile.sources import tables
 from turnstile.streaming import jobs
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message table's files in ``tables_dir`` read as a stream."""
-    return jobs.read_event_stream(spark, tables_dir, options={"pathGlobFilter": f"{tables.MESSAGES}.parquet"})
+    # The table is a single large file, so each micro-batch is spread over
+    # the cluster's cores before parsing.
+    return jobs.read_event_stream(spark, tables_dir, options={"pathGlobFilter": f"{tables.MESSAGES}.parquet"},
+                                  spread_to=spark.sparkContext.defaultParallelism)
 
 
 def _await(queries) -> None:
@@ -67,8 +70,10 @@ def stream_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_fact_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts written by the streaming enrichment job."""
     work = scratch_dir(spark, "stream-facts")
-    gates = core.dimension(spark, tables_dir, "gate")
-    cards = core.dimension(spark, tables_dir, "passcard")
+    # Dimensions are loaded before the stream starts: materialise them once so
+    # every micro-batch joins stored rows instead of rebuilding the versions.
+    gates = cut_lineage(core.dimension(spark, tables_dir, "gate"))
+    cards = cut_lineage(core.dimension(spark, tables_dir, "passcard"))
     q = jobs.enrich_stream(message_stream(spark, tables_dir), gates, cards,
                            f"{work}/facts", f"{work}/errors", f"{work}/checkpoint")
     q.awaitTermination()
