@@ -15,27 +15,31 @@ from turnstile.plans.dimensions import department_hierarchy_paths
 ORDER = ("timestamp", "id")
 
 
-def person_department_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each fact with its card holder and the holder's department at that time."""
-    f = core.facts(spark, tables_dir).select("id", "timestamp", "dm_passcard_id")
+def facts_with_holder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts with the card holder (the fact's passcard version's person key)
+    and the holder's person version and department at the fact's time."""
+    f = core.facts(spark, tables_dir)
     cards = core.dimension(spark, tables_dir, "passcard").select(
         F.col("dm_passcard_id").alias("_cid"), F.col("dm_person_id").alias("person_key"))
-    with_holder = f.join(cards, F.col("dm_passcard_id") == F.col("_cid"), "left")
+    with_holder = f.join(cards, F.col("dm_passcard_id") == F.col("_cid"), "left").drop("_cid")
     persons = core.dimension(spark, tables_dir, "person").select(
         F.col("person_key").alias("_pk"), F.col(START).alias("_s"), F.col(END).alias("_e"),
-        "dm_person_id", F.col("current_dm_department_id").alias("department_key"))
+        F.col("dm_person_id").alias("holder_version"), F.col("current_dm_department_id").alias("department_key"))
     t = F.col("timestamp").cast("timestamp_ntz")
     cond = ((F.col("person_key") == F.col("_pk")) & (F.col("_s") <= t)
             & (F.col("_e").isNull() | (t < F.col("_e"))))
-    return with_holder.join(persons, cond, "left").select("id", "timestamp", "person_key", "dm_person_id",
-                                                         "department_key")
+    return with_holder.join(persons, cond, "left").drop("_pk", "_s", "_e")
+
+
+def person_department_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact with its card holder and the holder's department at that time."""
+    return facts_with_holder(spark, tables_dir).select(
+        "id", "timestamp", "person_key", F.col("holder_version").alias("dm_person_id"), "department_key")
 
 
 def department_daily_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages and distinct people per department and day."""
-    pd = person_department_as_of(spark, tables_dir).filter(F.col("department_key").isNotNull())
-    status = core.facts(spark, tables_dir).select(F.col("id").alias("_fid"), "dm_status_id", "dm_date_id")
-    j = pd.join(status, F.col("id") == F.col("_fid"))
+    j = facts_with_holder(spark, tables_dir).filter(F.col("department_key").isNotNull())
     return j.groupBy("department_key", "dm_date_id").agg(
         F.count("*").alias("passages"), F.count_distinct("person_key").alias("persons"),
         F.count_if(F.col("dm_status_id").isin(*fx.GRANTED)).alias("granted"))
@@ -110,10 +114,8 @@ def card_outside_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def person_daily_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First granted entry, last granted exit and their span per person and day."""
-    pd = person_department_as_of(spark, tables_dir).filter(F.col("person_key").isNotNull()).select(
-        F.col("id").alias("_pid"), "person_key")
-    g = core.granted_facts(spark, tables_dir)
-    j = g.join(pd, F.col("id") == F.col("_pid"))
+    j = facts_with_holder(spark, tables_dir).filter(
+        F.col("person_key").isNotNull() & F.col("dm_status_id").isin(*fx.GRANTED))
     out = j.groupBy("person_key", "dm_date_id").agg(
         F.min(F.when(F.col("dm_direction_id") == 1, F.col("timestamp"))).alias("first_in"),
         F.max(F.when(F.col("dm_direction_id") == 2, F.col("timestamp"))).alias("last_out"),
