@@ -144,3 +144,32 @@ def test_ingest_stream_restart_gives_one_run_result(spark, data_dir, scratch):
     assert landed + dead == raw.count()
     want = core.accepted_messages(spark, f"{data_dir}/sf0.001").count()
     assert landed == want
+
+
+def test_minute_counts_survive_restart_and_equal_batch(spark, data_dir, scratch):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/passage_messages.parquet")
+    flat = f"{scratch}/flat"
+    for i in range(3):
+        raw.filter(F.col("message_id") % 3 == i).coalesce(1).write.parquet(f"{scratch}/p{i}")
+    os.makedirs(flat)
+    for i in range(3):
+        for f in os.listdir(f"{scratch}/p{i}"):
+            if f.endswith(".parquet"):
+                os.rename(f"{scratch}/p{i}/{f}", f"{flat}/{i}-{f}")
+    out, cp = f"{scratch}/counts", f"{scratch}/cp"
+
+    def run(stop_early):
+        counts = jobs.gate_minute_counts(jobs.read_event_stream(spark, flat, max_files_per_trigger=1))
+        q = (counts.writeStream.outputMode("update").foreachBatch(jobs.upsert_by_batch(out))
+             .option("checkpointLocation", cp).start())
+        if not stop_early:
+            q.processAllAvailable()
+        q.stop()
+
+    run(stop_early=True)
+    run(stop_early=False)
+    got = jobs.latest_rows(spark, out, ["dm_gate_key", "window_start"]).toPandas()
+    acc = core.accepted_messages(spark, f"{data_dir}/sf0.001").filter(F.col("timestamp").isNotNull())
+    want = acc.groupBy("dm_gate_key", F.date_trunc("minute", "timestamp").alias("window_start")).agg(
+        F.count_distinct("id").alias("passages")).toPandas()
+    assert diff(got, want, ["dm_gate_key", "window_start", "passages"]) is None
