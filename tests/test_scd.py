@@ -84,6 +84,7 @@ def test_surrogate_is_stable_and_depends_on_start(spark):
 def test_person_previous_department_survives_raise(spark):
     cols = ("file_name string, id string, department_id string, position_id string, name string, surname string, "
             "salary string, phone string, start_date string, end_date string")
+    # A made-up person for the test.
     base = ["1", "Ann", "Lee", "100", "555-123-4567", "1999-3-7", None]
     rows = [(f"persons/persons_{E1}.csv", "9", "10", *base),
             (f"persons/persons_{E2}.csv", "9", "20", *base),

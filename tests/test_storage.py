@@ -19,6 +19,7 @@ DEPT_COLS = snapshot_csv.SNAPSHOT_COLUMNS["departments"]
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
+    # Made-up department lines with awkward text.
     rows = [("1", "2", "Ops, East", 'He said "hi"\nnext line, ünïcode', None),
             ("2", None, "  spaced  ", "", "1")]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in DEPT_COLS))
