@@ -4,6 +4,7 @@ refresh, backfill, audit, export and the full refresh."""
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,22 +133,30 @@ class RequiredCellMissing(RuntimeError):
     pass
 
 
-def enforce_required(lines: DataFrame, entity: str) -> None:
-    """Raise before anything is written when a required cell is null."""
+def enforce_required(lines: DataFrame, entity: str) -> int:
+    """Count the lines and raise, before anything is written, when a
+    required cell is null; one pass over the lines."""
     cols = required_columns(entity)
-    if not cols:
-        return
-    row = lines.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    row = lines.agg(F.count("*").alias("_lines"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
     bad = {c: row[c] for c in cols if row[c]}
     if bad:
         raise RequiredCellMissing(f"{entity}: null required cells {bad}")
+    return int(row["_lines"])
+
+
+@dataclass
+class LoadResult:
+    """A dimension load: the new dimension (with ``opened_by``, the file that
+    opened each version) and the number of snapshot lines read."""
+    dimension: DataFrame
+    lines_read: int
 
 
-def load_entity(spark: SparkSession, root: str, entity: str, lines: DataFrame, run_id: str) -> DataFrame:
-    """Land snapshot lines with the run id, stage the run with its hash,
-    apply it to the entity's dimension and store the new version.  Returns
-    the new dimension with ``opened_by`` (file that opened each version)."""
-    enforce_required(lines, entity)
+def load_entity(spark: SparkSession, root: str, entity: str, lines: DataFrame, run_id: str) -> LoadResult:
+    """Check required cells, land snapshot lines with the run id, stage the
+    run with its hash, apply it to the entity's dimension and store the new
+    version."""
+    lines_read = enforce_required(lines, entity)
     landed = lines.withColumn("run_id", F.lit(run_id))
     wh.append(landed, root, "landing", f"{ENTITY_TABLE[entity]}_lines")
     run = wh.read(spark, root, "landing", f"{ENTITY_TABLE[entity]}_lines").filter(F.col("run_id") == run_id).drop("run_id")
@@ -164,7 +173,7 @@ def load_entity(spark: SparkSession, root: str, entity: str, lines: DataFrame, r
     new = scd.apply_snapshots(staged, spec, current)
     cols = dims.table_columns(entity)
     folder = wh.write_versioned(new.select(*cols, "opened_by"), root, "target", ENTITY_TABLE[entity])
-    return spark.read.parquet(folder)
+    return LoadResult(spark.read.parquet(folder), lines_read)
 
 
 def load_log(spark: SparkSession, root: str) -> DataFrame:
@@ -211,11 +220,10 @@ def drain_inbox(spark: SparkSession, root: str, inbox_root: str, archive_root: s
         entity = entity_of_folder[r["entity"]]
         lines = csv.read_snapshot_csv(spark, f"{inbox_root.rstrip('/')}/{name}", r["entity"], inbox_root)
         try:
-            enforce_required(lines, entity)
+            result = load_entity(spark, root, entity, lines, run_id)
         except RequiredCellMissing:
             break
-        n_lines = lines.count()
-        new = load_entity(spark, root, entity, lines, run_id)
+        new, n_lines = result.dimension, result.lines_read
         opened = new.filter(F.col("opened_by") == name).count()
         row = spark.createDataFrame([(name, r["entity"], r["export_epoch"], n_lines, opened, run_id,
                                       inbox.ARCHIVE_PREFIX + name)], INBOX_LOG_SCHEMA)
