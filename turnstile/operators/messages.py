@@ -77,7 +77,11 @@ def parse_messages(raw: DataFrame) -> DataFrame:
         cols.append(F.when(obj & ok, n).alias(name))
     ts_text = F.when(obj & (F.col("_k_timestamp") == "STRING"), F.variant_get(F.col("_f_timestamp"), "$", "string"))
     typed = s.select(*keep, *cols, ts_text.alias("timestamp_text"))
-    return typed.withColumn("timestamp", parse_event_time(F.col("timestamp_text")))
+    # A second one-row generator seals the typed fields, so filters on them
+    # (acceptance, null checks) read columns instead of re-deriving values.
+    names = ["is_object", "id", *INT_FIELDS, "timestamp_text"]
+    sealed = typed.select(*keep, F.inline(F.array(F.struct(*[F.col(n) for n in names]))))
+    return sealed.withColumn("timestamp", parse_event_time(F.col("timestamp_text")))
 
 
 def _violation() -> Column:
