@@ -66,3 +66,18 @@ def test_card_scans_partition_by_card_and_day(spark, data_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "hashpartitioning(dm_passcard_key#" in plan
     assert ", _bucket#" in plan
+
+
+def test_passage_dedup_combines_before_the_shuffle(spark, data_dir):
+    """Copies of a passage are reduced inside each task before the shuffle
+    by id, so a passage delivered very many times never lands whole on one
+    task."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(core.passages(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(id#" in line)
+    below = "\n".join(lines[exchange + 1:])
+    assert "partial_min_by" in below
