@@ -31,7 +31,6 @@ def walk_to_root(nodes: DataFrame, key: str, parent: str, max_rounds: int = 64)
     state = nodes.select(
         F.col(key).alias("k"), F.array(F.col(key)).alias("chain"), F.col(parent).alias("next"),
         F.when(F.col(parent).isNull(), F.lit("ok")).alias("status"))
-    known = nodes.select(F.col(key).alias("k"))
     state = state.withColumn("status", F.when(F.col("status").isNull() & (F.col("next") == F.col("k")), F.lit("cycle"))
                              .otherwise(F.col("status")))
     state = cut_lineage(state)
@@ -60,7 +59,6 @@ def walk_to_root(nodes: DataFrame, key: str, parent: str, max_rounds: int = 64)
             "status", F.when(F.col("status").isNull() & F.array_contains(F.col("chain"), F.col("next")),
                              F.lit("cycle")).otherwise(F.col("status")))
         state = cut_lineage(done.unionByName(stepped))
-    del known
     path = F.reverse(F.col("chain"))
     return state.select(F.col("k").alias(key), "status", (F.size("chain") - 1).cast("int").alias("depth"),
                         path[0].alias("root_key"), path.alias("path"))

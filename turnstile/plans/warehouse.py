@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.timekeys import date_key
@@ -17,7 +17,7 @@ from turnstile.operators import messages as msg
 from turnstile.operators import scd
 from turnstile.plans import core
 from turnstile.session import scratch_dir, use_utc
-from turnstile.sources import inbox
+from turnstile.sources import files, inbox
 from turnstile.sources import snapshot_csv as csv
 from turnstile.sources import warehouse as wh
 from turnstile.streaming import jobs
@@ -178,7 +178,6 @@ def load_entity(spark: SparkSession, root: str, entity: str, lines: DataFrame, r
 
 def load_log(spark: SparkSession, root: str) -> DataFrame:
     path = wh.table_path(root, "target", "inbox_load_log")
-    from turnstile.sources import files
     if not files.exists(spark, path):
         return spark.createDataFrame([], INBOX_LOG_SCHEMA)
     return spark.read.parquet(path)
@@ -230,7 +229,6 @@ def drain_inbox(spark: SparkSession, root: str, inbox_root: str, archive_root: s
         wh.append(row, root, "target", "inbox_load_log")
         inbox.archive(spark, inbox_root, archive_root, name)
         loaded += 1
-    from pyspark.sql import Window
     w = Window.partitionBy("entity").orderBy("export_epoch", "file_name")
     return load_log(spark, root).withColumn("load_order", F.row_number().over(w).cast("int"))
 
@@ -497,7 +495,6 @@ def person_export_records(current_persons: DataFrame) -> DataFrame:
     keyed = current_persons.select(F.col("person_key").try_cast("decimal(38,0)").alias("_k"),
                                    F.col("person_key").alias("_t"), rec.alias("record"))
     keyed = keyed.withColumn("_range", F.floor(F.coalesce(F.col("_k"), F.lit(2**62).cast("decimal(38,0)")) / F.lit(4096)))
-    from pyspark.sql import Window
     within = Window.partitionBy("_range").orderBy(F.col("_k").asc_nulls_last(), "_t")
     ranked = keyed.withColumn("_n", F.row_number().over(within))
     sizes = keyed.groupBy("_range").agg(F.count("*").alias("_size"))
