@@ -174,3 +174,20 @@ def test_minute_counts_survive_restart_and_equal_batch(spark, data_dir, scratch)
     want = acc.groupBy("dm_gate_key", F.date_trunc("minute", "timestamp").alias("window_start")).agg(
         F.count_distinct("id").alias("passages")).toPandas()
     assert diff(got, want, ["dm_gate_key", "window_start", "passages"]) is None
+
+
+def test_layout_creates_only_what_is_missing(spark, scratch):
+    root = f"{scratch}/wh"
+    first = {(r["layer"], r["table_name"]): r["created"] for r in warehouse.ensure_layout(spark, root).collect()}
+    assert all(first.values())
+    assert {"fk_passage", "error_fk_passage", "throughput_datamart", "gate_analysis_datamart", "dm_date", "dm_time",
+            "dm_gate", "dm_person", "cl_status"} <= {t for _, t in first}
+    row = spark.createDataFrame([("keep", 1, None, None, None, None, None, None, "000000", 20260301)],
+                                warehouse.FACT_SCHEMA)
+    wh.append(row, root, "target", "fk_passage", "dm_date_id")
+    second = warehouse.ensure_layout(spark, root).collect()
+    assert not any(r["created"] for r in second)
+    kept = warehouse.read_table(spark, root, "target", "fk_passage").collect()
+    assert [r["id"] for r in kept] == ["keep"]
+    assert warehouse.read_table(spark, root, "marts", "throughput_datamart").count() == 0
+    assert wh.read(spark, root, "target", "dm_date").count() == 401768
