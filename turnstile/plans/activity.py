@@ -15,10 +15,11 @@ from turnstile.plans.dimensions import department_hierarchy_paths
 ORDER = ("timestamp", "id")
 
 
-def facts_with_holder(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts with the card holder (the fact's passcard version's person key)
-    and the holder's person version and department at the fact's time."""
-    f = core.facts(spark, tables_dir)
+def facts_with_holder(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """Facts (or other rows with ``dm_passcard_id`` and ``timestamp``) with
+    the card holder (the passcard version's person key) and the holder's
+    person version and department at that time."""
+    f = core.facts(spark, tables_dir) if rows is None else rows
     cards = core.dimension(spark, tables_dir, "passcard").select(
         F.col("dm_passcard_id").alias("_cid"), F.col("dm_person_id").alias("person_key"))
     with_holder = f.join(cards, F.col("dm_passcard_id") == F.col("_cid"), "left").drop("_cid")

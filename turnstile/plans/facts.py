@@ -197,10 +197,11 @@ def daily_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per UTC day: messages, accepted, passages, facts, errors,
     cards and people.
 
-    Three aggregates: messages by publish day; staged passages by event day
-    (passages, facts, errors and distinct cards are conditional counts of
-    the same rows); people by event day of their facts."""
-    from turnstile.plans.activity import person_department_as_of
+    Two aggregates: messages by publish day; staged passages by event day,
+    where passages, facts, errors, distinct cards and distinct people are
+    conditional counts of the same rows (people through each fact's card
+    holder at that time)."""
+    from turnstile.plans.activity import facts_with_holder
 
     c = core.classified_messages(spark, tables_dir)
     by_publish = c.groupBy(F.to_date("publish_time").alias("day")).agg(
@@ -208,11 +209,11 @@ def daily_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = core.staged_facts(spark, tables_dir).filter(F.col("timestamp").isNotNull()).withColumn(
         "cause", fx.error_cause())
     is_fact = F.col("cause").isNull()
-    by_event = staged.groupBy(F.to_date("timestamp").alias("day")).agg(
+    with_holder = facts_with_holder(spark, tables_dir, staged)
+    by_event = with_holder.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count("*").alias("passages"), F.count_if(is_fact).alias("facts"), F.count_if(~is_fact).alias("errors"),
-        F.count_distinct(F.when(is_fact, F.col("dm_passcard_key"))).alias("cards"))
-    people = person_department_as_of(spark, tables_dir).filter(F.col("person_key").isNotNull()).groupBy(
-        F.to_date("timestamp").alias("day")).agg(F.count_distinct("person_key").alias("persons"))
-    out = by_publish.join(by_event, "day", "full").join(people, "day", "full")
+        F.count_distinct(F.when(is_fact, F.col("dm_passcard_key"))).alias("cards"),
+        F.count_distinct(F.when(is_fact, F.col("person_key"))).alias("persons"))
+    out = by_publish.join(by_event, "day", "full")
     cols = ["messages", "accepted", "passages", "facts", "errors", "cards", "persons"]
     return out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
