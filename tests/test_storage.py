@@ -38,15 +38,29 @@ def test_csv_record_quotes_minimally(spark):
     assert rec == 'a,"b,c","q""x",,"l\nm"'
 
 
-def test_malformed_csv_fails_the_file(spark, scratch):
+def test_malformed_file_fails_as_a_whole(spark, scratch):
     os.makedirs(f"{scratch}/departments")
-    for body in ('id,building_id,name,description,parent_id\n1,2,"unclosed,x,y\n',
-                 'id,building_id,name,description,parent_id\n1,2,3,4,5,6\n2,2\n'):
-        with open(f"{scratch}/departments/departments_1.csv", "w") as f:
+    header = "id,building_id,name,description,parent_id\n"
+    bodies = {
+        "departments/departments_1.csv": header + '1,2,"ok, fine","multi\nline",\n2,1,x,y,1\n',
+        "departments/departments_2.csv": header + "1,2,3,4,5,6\n3,3,z,w,\n",
+        "departments/departments_3.csv": header + '1,2,"unclosed,x,y\n',
+        "departments/departments_4.csv": header + "7,2\n",
+    }
+    for name, body in bodies.items():
+        with open(f"{scratch}/{name}", "w") as f:
             f.write(body)
-        df = snapshot_csv.read_snapshot_csv(spark, f"{scratch}/departments/*.csv", "departments", scratch)
-        with pytest.raises(Exception):
-            df.collect()
+    df = snapshot_csv.read_snapshot_csv(spark, f"{scratch}/departments/*.csv", "departments", scratch)
+    assert sorted((r["file_name"], r["id"]) for r in df.collect()) == [
+        ("departments/departments_1.csv", "1"), ("departments/departments_1.csv", "2")]
+    strict = snapshot_csv.read_snapshot_csv(spark, f"{scratch}/departments/departments_2.csv", "departments",
+                                            scratch, malformed="fail")
+    with pytest.raises(Exception):
+        strict.collect()
+    flagged = snapshot_csv.read_snapshot_csv(spark, f"{scratch}/departments/departments_3.csv", "departments",
+                                             scratch, malformed="flag")
+    with pytest.raises(warehouse.MalformedFile):
+        warehouse.enforce_required(flagged, "department")
 
 
 def test_export_then_reload_opens_nothing(spark, data_dir, scratch):

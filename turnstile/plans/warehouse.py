@@ -133,11 +133,22 @@ class RequiredCellMissing(RuntimeError):
     pass
 
 
+class MalformedFile(RuntimeError):
+    pass
+
+
 def enforce_required(lines: DataFrame, entity: str) -> int:
     """Count the lines and raise, before anything is written, when a
-    required cell is null; one pass over the lines."""
+    required cell is null or (for lines read with a ``_malformed`` flag) a
+    line is malformed; one pass over the lines."""
     cols = required_columns(entity)
-    row = lines.agg(F.count("*").alias("_lines"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    flagged = csv.MALFORMED in lines.columns
+    checks = [F.count_if(F.col(c).isNull()).alias(c) for c in cols]
+    if flagged:
+        checks.append(F.count_if(F.col(csv.MALFORMED)).alias(csv.MALFORMED))
+    row = lines.agg(F.count("*").alias("_lines"), *checks).first()
+    if flagged and row[csv.MALFORMED]:
+        raise MalformedFile(f"{entity}: {row[csv.MALFORMED]} malformed lines")
     bad = {c: row[c] for c in cols if row[c]}
     if bad:
         raise RequiredCellMissing(f"{entity}: null required cells {bad}")
@@ -157,7 +168,7 @@ def load_entity(spark: SparkSession, root: str, entity: str, lines: DataFrame, r
     run with its hash, apply it to the entity's dimension and store the new
     version."""
     lines_read = enforce_required(lines, entity)
-    landed = lines.withColumn("run_id", F.lit(run_id))
+    landed = lines.drop(csv.MALFORMED).withColumn("run_id", F.lit(run_id))
     wh.append(landed, root, "landing", f"{ENTITY_TABLE[entity]}_lines")
     run = wh.read(spark, root, "landing", f"{ENTITY_TABLE[entity]}_lines").filter(F.col("run_id") == run_id).drop("run_id")
     if entity == "passcard":
@@ -217,10 +228,11 @@ def drain_inbox(spark: SparkSession, root: str, inbox_root: str, archive_root: s
         if max_files is not None and loaded >= max_files:
             break
         entity = entity_of_folder[r["entity"]]
-        lines = csv.read_snapshot_csv(spark, f"{inbox_root.rstrip('/')}/{name}", r["entity"], inbox_root)
+        lines = csv.read_snapshot_csv(spark, f"{inbox_root.rstrip('/')}/{name}", r["entity"], inbox_root,
+                                      malformed="flag")
         try:
             result = load_entity(spark, root, entity, lines, run_id)
-        except RequiredCellMissing:
+        except (RequiredCellMissing, MalformedFile):
             break
         new, n_lines = result.dimension, result.lines_read
         opened = new.filter(F.col("opened_by") == name).count()
