@@ -24,7 +24,9 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
     row = F.struct(*[F.col(f).alias(f) for f in fields])
     order_struct = F.struct(*[F.col(o) for o in order])
     local = b.withColumn("_prev", F.lag(row).over(Window.partitionBy(key, "_bucket").orderBy(*order)))
-    last_of_bucket = b.groupBy(key, "_bucket").agg(F.max_by(row, order_struct).alias("_last"))
+    # The window's output is already partitioned by (key, bucket), so the
+    # per-bucket summary is computed in place, without another shuffle.
+    last_of_bucket = local.groupBy(key, "_bucket").agg(F.max_by(row, order_struct).alias("_last"))
     carry = last_of_bucket.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket"))).select(key, "_bucket", "_carry")
     out = local.join(carry, [key, "_bucket"], "left").withColumn("_prev", F.coalesce("_prev", "_carry"))
