@@ -44,7 +44,7 @@ def with_last_marked(df: DataFrame, key: str, order: Sequence[str], bucket: Colu
     upto = (Window.partitionBy(key, "_bucket").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.withColumn("_local", F.last(F.when(F.col(mark), F.col(value)), ignorenulls=True).over(upto))
-    marked_last = b.groupBy(key, "_bucket").agg(
+    marked_last = local.groupBy(key, "_bucket").agg(
         F.max_by(F.col(value), F.when(F.col(mark), order_struct)).alias("_last"))
     before = (Window.partitionBy(key).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
