@@ -122,7 +122,7 @@ class Parser:
         coded = [self.letters([texts[lang]])[0].tolist() for lang in self.langs]
         tables = [automaton(codes, self.letters.size) for codes in coded]
         self.roots = np.cumsum([0, *(len(t) for t in tables[:-1])]).astype(np.int32)
-        self.table = np.concatenate([t + root for t, root in zip(tables, self.roots)]).ravel()
+        self.table = np.concatenate([np.zeros(0, np.int32), *((t + root).ravel() for t, root in zip(tables, self.roots))])
         self.bits = np.log2([max(2, len(codes)) for codes in coded])
 
     def phrases(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:

@@ -77,6 +77,15 @@ LABELLED = """
 28 0.0 75 0.1  4 0.0 0 0 1
 22 0.0 31 0.0 26 0.2 0 0 1
 16 0.1 90 0.0 41 0.0 0 0 1
+ 2 0.9  0 0.0 20 0.0 0 0 0
+ 5 1.0 40 0.0 30 0.0 0 0 0
+ 3 0.9 20 0.0  1 1.0 0 0 0
+ 1 0.0 21 0.0 21 0.0 0 0 1
+ 2 0.0 18 0.0 25 0.0 0 0 1
+21 0.0  2 0.9  1 0.0 0 0 1
+45 0.0  3 1.0  2 0.0 0 0 1
+30 0.0  1 0.0  1 0.0 0 0 1
+18 0.0  2 0.0 40 0.0 0 0 1
 24 1.0  6 1.0 18 0.9 0 0 0
 20 0.8  3 1.0 11 1.0 0 0 0
  6 0.0 40 0.0 52 0.0 0 0 1
