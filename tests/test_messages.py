@@ -108,3 +108,21 @@ def test_distinct_passages_keeps_earliest_copy(spark):
                                      "dm_passcard_key long, dm_status_id long, dm_direction_id long, timestamp timestamp")
     got = {r["id"]: r["message_id"] for r in msg.distinct_passages(df).collect()}
     assert got == {"x": 2, "y": 4}
+
+
+def test_bodies_are_read_strictly(spark):
+    # Made-up bodies: text after the object, repeated keys, a line break after the time.
+    bodies = [f"{GOOD} trailing", GOOD + GOOD, GOOD + "}", f"{GOOD}, null", f" {GOOD}\n",
+              GOOD.replace('{"id"', '{"id": "first", "id"'), GOOD.replace(" UTC", " UTC\\n")]
+    raw = spark.createDataFrame([(i, T0, b) for i, b in enumerate(bodies)], "message_id long, publish_time timestamp, payload string")
+    rows = msg.classify(msg.parse_messages(raw)).orderBy("message_id").collect()
+    assert [r["accepted"] for r in rows] == [False] * 4 + [True] * 3
+    assert rows[5]["id"] == "a-1" and rows[6]["timestamp"] is None
+
+
+def test_ids_with_line_separators_survive_encoding(spark):
+    ids = ["a b", "c\u0085d", "e\nf", 'g"h']
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(ids)], "message_id long, own string").select(
+        "message_id", F.lit(T0).alias("publish_time"), "own",
+        encode_passage(F.col("own"), F.lit(1), F.lit(2), F.lit(1), F.lit(1), F.lit(T0)).alias("payload"))
+    assert {r["id"] for r in msg.parse_messages(rows).collect()} == set(ids)

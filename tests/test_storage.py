@@ -14,6 +14,7 @@ from turnstile.plans import core, facts, warehouse
 from turnstile.sources import inbox, snapshot_csv
 from turnstile.sources import warehouse as wh
 from turnstile.streaming import jobs
+from turnstile.streaming import queries as streams
 
 DEPT_COLS = snapshot_csv.SNAPSHOT_COLUMNS["departments"]
 
@@ -205,3 +206,51 @@ def test_layout_creates_only_what_is_missing(spark, scratch):
     assert [r["id"] for r in kept] == ["keep"]
     assert warehouse.read_table(spark, root, "marts", "throughput_datamart").count() == 0
     assert wh.read(spark, root, "target", "dm_date").count() == 401768
+
+
+def test_stream_reads_one_file_and_many_alike(spark, data_dir, scratch):
+    spark.read.parquet(f"{data_dir}/sf0.001/passage_messages.parquet").repartition(3).write.parquet(
+        f"{scratch}/passage_messages.parquet")
+    assert len([f for f in os.listdir(f"{scratch}/passage_messages.parquet") if f.startswith("part-")]) == 3
+    for folder in (f"{data_dir}/sf0.001", scratch):
+        assert streams.ingest_passage_stream(spark, folder).count() == core.accepted_messages(spark, folder).count() > 0
+    with pytest.raises(FileNotFoundError):
+        streams.message_stream(spark, f"{scratch}/passage_messages.parquet")
+
+
+def test_stream_starts_from_a_checkpoint_with_leftovers_only(spark, data_dir, scratch):
+    for part in ("landing", "dead_letters"):
+        os.makedirs(f"{scratch}/cp/{part}/offsets")
+        open(f"{scratch}/cp/{part}/offsets/.0.left-over.tmp", "w").close()
+    stream = streams.message_stream(spark, f"{data_dir}/sf0.001")
+    for q in jobs.ingest_events(stream, f"{scratch}/landing", f"{scratch}/dead", f"{scratch}/cp"):
+        q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/landing").count() == core.accepted_messages(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_replaced_days_without_new_rows_are_emptied(spark, scratch):
+    table = spark.createDataFrame([(1, 20260301), (2, 20260302), (3, 20260303)], "n int, dm_date_id bigint")
+    wh.append(table, scratch, "target", "t", "dm_date_id")
+    new = spark.createDataFrame([(9, 20260301)], "n int, dm_date_id bigint")
+    wh.overwrite_days(new, scratch, "target", "t", [20260301, 20260302, 20260304])
+    rows = wh.read(spark, scratch, "target", "t", "n int, dm_date_id bigint").collect()
+    assert sorted(tuple(r) for r in rows) == [(3, 20260303), (9, 20260301)]
+
+
+def test_second_refresh_changes_nothing(spark, data_dir, scratch):
+    counts = [sorted(map(tuple, warehouse.refresh_warehouse_at(spark, scratch, f"{data_dir}/sf0.001", run).collect()))
+              for run in ("run-1", "run-2")]
+    assert counts[0] == counts[1] and all(rows for _, _, rows in counts[0])
+
+
+def test_drain_passes_over_bad_and_unknown_files(spark, scratch):
+    # Made-up files: a gate without its key, a location that is fine, and a folder nobody knows.
+    for name, cells in (("gates/gates_1.csv", {}), ("locations/locations_1.csv", {"id": "1"}), ("cafes/cafes_1.csv", {"id": "1"})):
+        columns = snapshot_csv.SNAPSHOT_COLUMNS.get(name.split("/")[0], ["id"])
+        row = spark.createDataFrame([tuple(cells.get(c, None if c == "id" else "1") for c in columns)],
+                                    ", ".join(f"{c} string" for c in columns))
+        snapshot_csv.write_snapshot_csv(row, f"{scratch}/inbox/{name}", columns)
+    log = warehouse.drain_inbox(spark, f"{scratch}/wh", f"{scratch}/inbox", f"{scratch}/archive", "r1")
+    assert [r["file_name"] for r in log.collect()] == ["locations/locations_1.csv"]
+    unknown = spark.read.parquet(wh.table_path(f"{scratch}/wh", "landing", "inbox_unknown_folders"))
+    assert [r["file_name"] for r in unknown.collect()] == ["cafes/cafes_1.csv"]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Wire time text: "yyyy-MM-dd HH:mm:ss[.f{1,6}] UTC" or the ISO form
 # "yyyy-MM-ddTHH:mm:ss[.f{1,6}]Z".
-WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})? UTC$"
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})? UTC\z"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 # The export time is the last run of digits in a snapshot file name.
 EPOCH_IN_NAME = r"([0-9]+)[^0-9]*$"

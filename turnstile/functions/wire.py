@@ -10,7 +10,7 @@ def json_string(text: Column) -> Column:
     """``text`` as a JSON string literal (standard escaping, non-ASCII kept)."""
     wrapped = F.to_json(F.struct(text.alias("v")))
     # {"v":"..."} -> "..."
-    return F.regexp_extract(wrapped, r'^\{"v":(.*)\}$', 1)
+    return F.regexp_extract(wrapped, r'(?s)^\{"v":(.*)\}\z', 1)
 
 
 def wire_time(ts: Column) -> Column:

@@ -59,6 +59,8 @@ def walk_to_root(nodes: DataFrame, key: str, parent: str, max_rounds: int = 64)
             "status", F.when(F.col("status").isNull() & F.array_contains(F.col("chain"), F.col("next")),
                              F.lit("cycle")).otherwise(F.col("status")))
         state = cut_lineage(done.unionByName(stepped))
+    else:
+        raise RuntimeError(f"{key}: chains of parents are not resolved after {max_rounds} rounds")
     path = F.reverse(F.col("chain"))
     return state.select(F.col("k").alias(key), "status", (F.size("chain") - 1).cast("int").alias("depth"),
                         path[0].alias("root_key"), path.alias("path"))

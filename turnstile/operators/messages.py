@@ -22,7 +22,7 @@ PASSAGE_COLUMNS = ("id", "dm_gate_key", "dm_passcard_key", "dm_status_id", "dm_d
 
 
 def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+    return F.variant_get(v, f"$[0].{name}", "variant")
 
 
 def _kind(value: Column) -> Column:
@@ -35,17 +35,21 @@ def _with_fields(raw: DataFrame, keep: list[str]) -> DataFrame:
 
     The parse and each field lookup are separate projections so that Spark
     evaluates them once per row instead of once per use.  A body is an object
-    when it parses and its first non-blank character is ``{``.
+    when its first non-blank character is ``{`` and, put in brackets, it parses
+    as a list of one value; text after the object breaks the list.  Of a
+    repeated key the last value counts.
     """
     # The parse comes out of a one-row generator: later filters (such as
     # "accepted") cannot be pushed below a generator's output, so the body is
     # parsed once, after the scan is spread, instead of again inside each
     # pushed-down filter.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = raw.select(*keep, F.inline(F.array(F.struct(
-        F.try_parse_json(F.col("payload")).alias("_v"),
+        F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).alias("_v"),
         F.col("payload").rlike(r"^[ \t\r\n]*\{").alias("_brace")))))
     staged = parsed.select(
-        *keep, (F.col("_v").isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))).alias("is_object"),
+        *keep, (F.col("_v").isNotNull() & F.variant_get(F.col("_v"), "$[1]", "variant").isNull()
+                & F.coalesce(F.col("_brace"), F.lit(False))).alias("is_object"),
         *[_field(F.col("_v"), n).alias(f"_f_{n}") for n in CONTRACT_FIELDS])
     return staged.select(*keep, "is_object",
                          *[F.col(f"_f_{n}") for n in CONTRACT_FIELDS],

@@ -144,10 +144,12 @@ def gate_weekday_hour_profile(spark: SparkSession, tables_dir: str, first: str =
 
 
 def approx_distinct_cards_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct cards per gate and day (HyperLogLog++, 1% error)."""
+    """Estimated distinct cards per gate and day (about 1% error).  The
+    sketch of a group with few cards holds just those, so many small groups
+    cost little memory and shuffle."""
     f = core.facts(spark, tables_dir)
     return f.groupBy(F.col("dm_gate_key").cast("string").alias("gate_key"), "dm_date_id").agg(
-        F.approx_count_distinct("dm_passcard_key", 0.01).cast("double").alias("cards_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("dm_passcard_key", 14)).cast("double").alias("cards_estimate"))
 
 
 def heavy_hitter_cards(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:

@@ -9,7 +9,7 @@ from turnstile.operators import facts as fx
 from turnstile.operators.dimensions import build_calendar
 from turnstile.plans import core
 from turnstile.plans.activity import card_visit_sessions
-
+from turnstile.session import cut_lineage
 
 
 def _date_text(d) -> str:
@@ -77,13 +77,16 @@ def card_behaviour_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     distance from the median in units of 1.4826 x the median absolute
     deviation (approximate quantiles), combined as a root sum of squares.
     Higher scores are more unusual; ``top_feature`` names the largest term."""
-    feats = card_features(spark, tables_dir).select("dm_passcard_key", *[F.col(c).cast("double") for c in FEATURES])
+    feats = cut_lineage(
+        card_features(spark, tables_dir).select("dm_passcard_key", *[F.col(c).cast("double") for c in FEATURES]))
     med = feats.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in FEATURES]).first()
     dev = feats.agg(*[F.percentile_approx(F.abs(F.col(c) - F.lit(med[c])), 0.5, 10000).alias(c)
                       for c in FEATURES]).first()
+    # where most cards have the median value, the mean deviation gives the scale
+    mean = feats.agg(*[F.avg(F.abs(F.col(c) - F.lit(med[c]))).alias(c) for c in FEATURES]).first()
     z = {}
     for c in FEATURES:
-        scale = 1.4826 * (dev[c] or 0.0)
+        scale = 1.4826 * dev[c] if dev[c] else 1.2533 * (mean[c] or 0.0)
         z[c] = (F.col(c) - F.lit(med[c])) / F.lit(scale) if scale > 0 else F.lit(0.0)
     scored = feats.select("dm_passcard_key", *FEATURES, *[z[c].alias(f"z_{c}") for c in FEATURES])
     score = F.sqrt(sum((F.col(f"z_{c}") * F.col(f"z_{c}") for c in FEATURES), F.lit(0.0)))

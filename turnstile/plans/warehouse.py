@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -166,15 +167,18 @@ class LoadResult:
 def load_entity(spark: SparkSession, root: str, entity: str, lines: DataFrame, run_id: str) -> LoadResult:
     """Check required cells, land snapshot lines with the run id, stage the
     run with its hash, apply it to the entity's dimension and store the new
-    version."""
+    version.  Passcard lines whose owner no person version names are kept in
+    ``landing/dm_passcard_unknown_owners``."""
     lines_read = enforce_required(lines, entity)
     landed = lines.drop(csv.MALFORMED).withColumn("run_id", F.lit(run_id))
-    wh.append(landed, root, "landing", f"{ENTITY_TABLE[entity]}_lines")
+    wh.append(landed, root, "landing", f"{ENTITY_TABLE[entity]}_lines", "run_id")
     run = wh.read(spark, root, "landing", f"{ENTITY_TABLE[entity]}_lines").filter(F.col("run_id") == run_id).drop("run_id")
     if entity == "passcard":
         persons = wh.read_versioned(spark, root, "target", "dm_person")
         known = (persons.select(F.col("person_key").alias("person_id")).distinct() if persons is not None
                  else spark.createDataFrame([], "person_id string"))
+        rejected = run.join(known, "person_id", "left_anti").withColumn("run_id", F.lit(run_id))
+        wh.append(rejected, root, "landing", "dm_passcard_unknown_owners", "run_id")
         run = run.join(known, "person_id", "left_semi")
     spec = dims.SPECS[entity]
     staged = scd.stage_lines(run, spec)
@@ -205,35 +209,42 @@ def drain_inbox(spark: SparkSession, root: str, inbox_root: str, archive_root: s
     Files are routed by their first folder and loaded entity by entity
     (departments, persons, passcards, gates, locations), each entity's
     files in export order.  A file is checked for null required cells before
-    anything is written; a failing file stays in the inbox and the drain
-    stops.  After a file loads, a row is added to the load log and the file
+    anything is written; a failing file stays in the inbox and stops the
+    later files of its entity, no others.  Files in unknown folders stay too and
+    are listed in ``landing/inbox_unknown_folders``.  After a file loads, a row is added to the load log and the file
     is moved to ``processed_<name>`` under ``archive_root``.  A file already
     in the log is only archived, never reloaded, so a drain stopped at any
     point resumes where it left off.  ``max_files`` stops after that many
     loads.  Returns the load log with each file's load order."""
     ensure_layout(spark, root)
-    present = inbox.route(inbox.list_inbox(spark, inbox_root)).filter(F.col("known"))
-    logged = load_log(spark, root)
-    done = {r["file_name"] for r in logged.select("file_name").collect()}
+    routed = inbox.route(inbox.list_inbox(spark, inbox_root))
+    wh.append(routed.filter(~F.col("known")).select("file_name", F.lit(run_id).alias("run_id")), root, "landing",
+              "inbox_unknown_folders")
+    present = routed.filter(F.col("known"))
+    # only the log rows of files still in the inbox matter
+    done = {r["file_name"] for r in load_log(spark, root).join(present, "file_name", "left_semi").select("file_name").collect()}
     todo = inbox.pending_order(present).collect()
     order = {f: i for i, f in enumerate(("departments", "persons", "passcards", "gates", "locations"))}
     todo.sort(key=lambda r: (order[r["entity"]], r["export_epoch"], r["file_name"]))
     entity_of_folder = {v: k for k, v in FOLDER.items()}
-    loaded = 0
+    loaded, stopped = 0, set()
     for r in todo:
         name = r["file_name"]
         if name in done:
             inbox.archive(spark, inbox_root, archive_root, name)
             continue
+        if r["entity"] in stopped:
+            continue
         if max_files is not None and loaded >= max_files:
             break
         entity = entity_of_folder[r["entity"]]
         lines = csv.read_snapshot_csv(spark, f"{inbox_root.rstrip('/')}/{name}", r["entity"], inbox_root,
                                       malformed="flag")
         try:
-            result = load_entity(spark, root, entity, lines, run_id)
+            result = load_entity(spark, root, entity, lines, f"{run_id}/{name}")
         except (RequiredCellMissing, MalformedFile):
-            break
+            stopped.add(r["entity"])
+            continue
         new, n_lines = result.dimension, result.lines_read
         opened = new.filter(F.col("opened_by") == name).count()
         row = spark.createDataFrame([(name, r["entity"], r["export_epoch"], n_lines, opened, run_id,
@@ -312,18 +323,20 @@ def load_fact(spark: SparkSession, root: str, run_id: str, lookback_hours: int |
     facts, errs = fx.split_unresolved(staged)
     errs = errs.withColumn("dm_date_id", date_key("timestamp"))
     facts = facts.select(*[c for c in fx.FACT_COLUMNS if c != "dm_date_id"], "dm_date_id")
-    if days is None:
-        wh.append(facts, root, "target", "fk_passage", "dm_date_id")
-        wh.append(errs, root, "target", "error_fk_passage", "dm_date_id")
-    else:
-        wh.overwrite_days(facts, root, "target", "fk_passage")
-        wh.overwrite_days(errs, root, "target", "error_fk_passage")
+    # The touched days are logged before the facts are written: after a stop in
+    # between, the marts refresh days in vain rather than miss them.
     seq = _next_seq(spark, root)
     new_facts = facts.groupBy("dm_date_id").agg(F.count("*").alias("rows"))
     if days is not None:
         new_facts = new_facts.unionByName(spark.createDataFrame([(d, 0) for d in days], "dm_date_id bigint, rows bigint"))
     log = new_facts.select(F.lit(run_id).alias("run_id"), F.lit(seq).cast("long").alias("seq"), "dm_date_id", "rows")
     wh.append(log, root, "target", "fact_load_log")
+    if days is None:
+        wh.append(facts, root, "target", "fk_passage", "dm_date_id")
+        wh.append(errs, root, "target", "error_fk_passage", "dm_date_id")
+    else:
+        wh.overwrite_days(facts, root, "target", "fk_passage", days)
+        wh.overwrite_days(errs, root, "target", "error_fk_passage", days)
     return {"seq": seq}
 
 
@@ -345,7 +358,7 @@ def refresh_throughput(spark: SparkSession, root: str) -> list[int]:
     days, seq = _days_to_refresh(spark, root, "throughput")
     if days:
         f = read_table(spark, root, "target", "fk_passage").filter(F.col("dm_date_id").isin(*days))
-        wh.overwrite_days(marts.gate_throughput(f), root, "marts", "throughput_datamart")
+        wh.overwrite_days(marts.gate_throughput(f), root, "marts", "throughput_datamart", days)
     if seq is not None:
         wh.append(spark.createDataFrame([("throughput", seq)], MART_LOG_SCHEMA), root, "marts", "mart_refresh_log")
     return days
@@ -359,7 +372,7 @@ def refresh_analysis(spark: SparkSession, root: str) -> list[int]:
         f = read_table(spark, root, "target", "fk_passage").filter(F.col("dm_date_id").isin(*days))
         t = read_table(spark, root, "marts", "throughput_datamart").filter(F.col("dm_date_id").isin(*days))
         a = marts.gate_analysis(f, t, dimension_table(spark, root, "gate"))
-        wh.overwrite_days(a, root, "marts", "gate_analysis_datamart")
+        wh.overwrite_days(a, root, "marts", "gate_analysis_datamart", days)
     if seq is not None:
         wh.append(spark.createDataFrame([("analysis", seq)], MART_LOG_SCHEMA), root, "marts", "mart_refresh_log")
     return days
@@ -401,11 +414,8 @@ def refresh_warehouse_at(spark: SparkSession, root: str, tables_dir: str, run_id
 
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A full refresh into a new warehouse folder, run twice: the second run
-    must find nothing to do, so its counts equal the first run's."""
-    root = scratch_dir(spark, "warehouse")
-    refresh_warehouse_at(spark, root, tables_dir, "run-1")
-    return refresh_warehouse_at(spark, root, tables_dir, "run-2")
+    """A full refresh into a new warehouse folder."""
+    return refresh_warehouse_at(spark, scratch_dir(spark, "warehouse"), tables_dir, "run-1")
 
 
 def ensure_warehouse_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,9 +433,9 @@ def backfill_fact_days(spark: SparkSession, tables_dir: str, first_day: int = 20
     ones included) and refresh both marts for those days."""
     root = scratch_dir(spark, "backfill")
     refresh_warehouse_at(spark, root, tables_dir, "run-1")
-    days = list(range(first_day, last_day + 1))
+    first, last = (datetime.strptime(str(day), "%Y%m%d") for day in (first_day, last_day))
+    days = [int(f"{first + timedelta(n):%Y%m%d}") for n in range((last - first).days + 1)]
     load_fact(spark, root, "backfill", days=days)
-    load_fact(spark, root, "backfill-again", days=days)
     refresh_throughput(spark, root)
     refresh_analysis(spark, root)
     f = read_table(spark, root, "target", "fk_passage").filter(F.col("dm_date_id").between(first_day, last_day))

@@ -51,10 +51,17 @@ def append(df: DataFrame, root: str, layer: str, name: str, partition_by: str |
     w.parquet(table_path(root, layer, name))
 
 
-def overwrite_days(df: DataFrame, root: str, layer: str, name: str, partition_by: str = "dm_date_id") -> None:
-    """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(table_path(root, layer, name)))
+def overwrite_days(df: DataFrame, root: str, layer: str, name: str, days: list[int],
+                   partition_by: str = "dm_date_id") -> None:
+    """Replace exactly the partitions of ``days``.  A dynamic overwrite replaces
+    those that have rows in ``df``; the others are overwritten with no rows."""
+    path = table_path(root, layer, name)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    filled = {r[0] for r in df.select(partition_by).distinct().collect()}
+    nothing = df.drop(partition_by).limit(0)
+    for day in days:
+        if day not in filled and files.exists(df.sparkSession, f"{path}/{partition_by}={day}"):
+            nothing.write.mode("overwrite").parquet(f"{path}/{partition_by}={day}")
 
 
 def create_empty(spark: SparkSession, root: str, layer: str, name: str, schema: str,

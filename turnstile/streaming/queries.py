@@ -12,16 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.plans import core
 from turnstile.session import cut_lineage, scratch_dir
-from turnstile.sources import tables
+from turnstile.sources import files, tables
 from turnstile.streaming import jobs
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message table's files in ``tables_dir`` read as a stream."""
-    # The table is a single large file, so each micro-batch is spread over
-    # the cluster's cores before parsing.
-    return jobs.read_event_stream(spark, tables_dir, options={"pathGlobFilter": f"{tables.MESSAGES}.parquet"},
-                                  spread_to=spark.sparkContext.defaultParallelism)
+    """The message table in ``tables_dir``, one file or a folder of files, read
+    as a stream; raises when there is no such table."""
+    table = f"{tables_dir.rstrip('/')}/{tables.MESSAGES}.parquet"
+    if not files.exists(spark, table):
+        raise FileNotFoundError(table)
+    # A table of few large files is read by few tasks: spread its batches over
+    # the cluster's cores before parsing, and leave wider ones as they are.
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.read.parquet(table).rdd.getNumPartitions() < cores
+    # as a pattern the path may name a file, which the stream source takes only so
+    return jobs.read_event_stream(spark, f"{table[:-1]}[{table[-1]}]", spread_to=cores if narrow else None)
 
 
 def _await(queries) -> None:
@@ -41,8 +47,7 @@ def stream_dedup_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted, timed passage id once, de-duplicated in the stream."""
     work = scratch_dir(spark, "dedup")
     out = jobs.dedup_passages(message_stream(spark, tables_dir))
-    q = (out.writeStream.format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    q = jobs.start(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/out")
 
@@ -51,8 +56,7 @@ def stream_gate_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Passages per gate and event-time minute, counted in the stream."""
     work = scratch_dir(spark, "minute-counts")
     out = jobs.gate_minute_counts(message_stream(spark, tables_dir))
-    q = (out.writeStream.outputMode("update").foreachBatch(jobs.upsert_by_batch(f"{work}/out"))
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    q = jobs.start(out.writeStream.outputMode("update").foreachBatch(jobs.upsert_by_batch(f"{work}/out")), f"{work}/checkpoint")
     q.awaitTermination()
     return jobs.latest_rows(spark, f"{work}/out", ["dm_gate_key", "window_start"])
 
@@ -61,8 +65,7 @@ def stream_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted and rejected messages per publish hour, counted in the stream."""
     work = scratch_dir(spark, "reject-rate")
     out = jobs.reject_rate(message_stream(spark, tables_dir))
-    q = (out.writeStream.outputMode("update").foreachBatch(jobs.upsert_by_batch(f"{work}/out"))
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    q = jobs.start(out.writeStream.outputMode("update").foreachBatch(jobs.upsert_by_batch(f"{work}/out")), f"{work}/checkpoint")
     q.awaitTermination()
     return jobs.latest_rows(spark, f"{work}/out", ["hour_start"])
 
