@@ -29,6 +29,8 @@ SAMPLE_ROWS = 48
 SAMPLE_CHARS = 1000
 #: Characters parsed in one go; a phrase ends with its block.
 BLOCK = 4096
+#: Texts that a task parses side by side.
+PARSED_AT_ONCE = 1000
 #: Letters with a code of their own.
 LETTERS = 120
 
@@ -167,6 +169,22 @@ def _parser(texts: tuple[tuple[str, str], ...]) -> Parser:
     return Parser(dict(texts))
 
 
+def _identified(rows: DataFrame, texts: dict[str, str], keep_text: bool) -> DataFrame:
+    """``(id, lang_pred, score)`` of ``(id, text)`` without nulls, and the text if asked for."""
+    key = tuple(sorted(texts.items()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parser = _parser(key)
+        for batch in batches:
+            for at in range(0, len(batch), PARSED_AT_ONCE):
+                part = batch.slice(at, PARSED_AT_ONCE)
+                langs, score = parser(part.column(1).to_pylist())
+                columns = {"id": part.column(0), "lang_pred": pa.array(langs, pa.string()), "score": pa.array(score)}
+                yield pa.RecordBatch.from_pydict(columns | ({"text": part.column(1)} if keep_text else {}))
+
+    return rows.mapInArrow(run, id_and(rows, "lang_pred string, score double" + ", text string" * keep_text))
+
+
 def identify(docs: DataFrame, texts: dict[str, str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, lang_pred, score)`` of every row, from whole texts alone.
 
@@ -176,23 +194,14 @@ def identify(docs: DataFrame, texts: dict[str, str], id_col: str = "doc_id", tex
     repeated rows and null ids come back as they are.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    key = tuple(sorted(texts.items()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = _parser(key)
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
-                langs, score = parser(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(langs, pa.string()), pa.array(score)],
-                                                 ["id", "lang_pred", "score"])
-
-    return rows.mapInArrow(run, id_and(rows, "lang_pred string, score double"))
+    return _identified(rows, texts, keep_text=False)
 
 
 def keep_identified(docs: DataFrame, texts: dict[str, str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` without texts whose language is undetermined; a missing language
     is filled in."""
-    found = identify(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), texts, "row", "text")
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(
-        *((F.coalesce(F.col("id")[c], "lang_pred") if c == lang_col else F.col("id")[c]).alias(c) for c in docs.columns))
+    others = F.struct(*(F.col(c) for c in docs.columns if c != text_col))
+    rows = docs.where(F.col(text_col).isNotNull()).select(others.alias("id"), F.col(text_col).alias("text"))
+    found = _identified(rows, texts, keep_text=True).where(F.col("lang_pred") != UNDETERMINED)
+    values = {text_col: F.col("text"), lang_col: F.coalesce(F.col("id")[lang_col], "lang_pred")}
+    return found.select(*(values.get(c, F.col("id")[c]).alias(c) for c in docs.columns))
