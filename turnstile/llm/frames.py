@@ -22,6 +22,14 @@ def id_and(rows: DataFrame, columns: str) -> StructType:
     return StructType([StructField("id", rows.schema["id"].dataType), *StructType.fromDDL(columns)])
 
 
+def hash_sample(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """About twice ``rows`` rows, or all if there are fewer, picked by the hash of
+    ``columns``.  Taking the first ``rows`` of these sends little to the driver
+    from each of many tasks."""
+    share = min(1.0, 2 * rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) < share * (1 << 40))
+
+
 def running_start(df: DataFrame, keys: list[str], part: str, order: list[Column], size: str, out: str) -> DataFrame:
     """Adds ``out``: the sum of ``size`` over all earlier rows of the same
     ``keys``, in order of ``part`` and then ``order``.

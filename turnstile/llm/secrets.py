@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.frames import id_and
+from turnstile.llm.frames import hash_sample, id_and
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{16,}")
 #: Texts, and characters of each, that show how ordinary words look.
@@ -107,8 +107,8 @@ def train(spark: SparkSession, describe: Describer, findings: list[Finding]) ->
 
 def ordinary_text(docs: DataFrame, text_col: str = "text") -> list[str]:
     """The start of a bounded number of texts, picked by hash."""
-    picked = docs.where(F.length(text_col) > 0).select(
-        F.xxhash64(text_col).alias("place"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+    texts = hash_sample(docs.where(F.length(text_col) > 0), SAMPLE_TEXTS, text_col)
+    picked = texts.select(F.xxhash64(text_col).alias("place"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).distinct()
     return [r["text"] for r in picked.orderBy("place", "text").limit(SAMPLE_TEXTS).collect()]
 
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.llm.frames import stored
+from turnstile.llm.frames import hash_sample, stored
 
 #: Pivots, and annuli around each.
 PIVOTS = 24
@@ -119,7 +119,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIV
              "and abs(x) < double('infinity'))")
     vectors, queries = (df.select("id", "vector").where(whole) for df in (vectors, queries))
     # pivots and the scale of distances come from a bounded sample, picked by hash
-    sample = [r["vector"] for r in vectors.orderBy(F.xxhash64("id")).limit(64 * pivots).collect()]
+    few = hash_sample(vectors, 64 * pivots, "id").orderBy(F.xxhash64("id")).limit(64 * pivots)
+    sample = [r["vector"] for r in few.collect()]
     if not sample:
         return _ranked(spark.createDataFrame([], result), k).select("query", "rank", "id", "score")
     sample = np.array(sample, np.float64)
