@@ -21,9 +21,11 @@ def test_odd_rows(spark):
     key = "9f3c1a77be02d4586a1be93c5d7720fe41ab6c08"
     rows = [(1, f'\u00e9 token = "{key}" end', None), (2, None, "a"), (3, "", "a"), (None, f"secret: {key}", "src"),
             (4, f"commit {key} fixed it", "src"), (5, f"token = {'x' * 40}", "src"), (6, "plain words only here", "src"),
+            (8, "the password=4be1c09d7733fa512e was sent", "src"),
             (7, ("the letter " * 20_000) + f'password = "{key}"', "src")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "1 as score", "'v' as value")
     found = {r["id"]: (r["start"], r["end"], r["value"]) for r in secrets.find_secrets(docs).collect()}
-    assert set(found) == {1, None, 7}
+    assert set(found) == {1, None, 7, 8}
     assert found[1] == (11, 51, key)
+    assert found[8] == (13, 31, "4be1c09d7733fa512e")
     assert secrets.find_secrets(docs.where("false")).count() == 0

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.frames import hash_sample, id_and
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{16,}")
+#: An equals sign parts a name from its value, or pads the end of a value.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}={0,2}")
 #: Texts, and characters of each, that show how ordinary words look.
 SAMPLE_TEXTS = 1000
 SAMPLE_CHARS = 2000
@@ -56,17 +57,17 @@ def labelled_findings(count: int = 600, seed: int = 7) -> list[Finding]:
     found = []
     for _ in range(count // 6):
         key = pick.choice(["token", "secret", "api_key", "password", "access key", "auth token", "TOKEN", "private_key"])
-        value = pick.choice([run(hexes, pick.choice((32, 40, 64))), run(mixed, pick.randint(20, 48)),
+        value = pick.choice([run(hexes, pick.choice((16, 18, 24, 32, 40, 64))), run(mixed, pick.randint(20, 48)),
                              run(hexes, 40).upper()])
         assign = pick.choice([' = "', ": ", "=", " "])
         digest = pick.choice(["commit", "sha1", "checksum:", "etag", "build", "request id", "trace"])
         found += [Finding(pick.choice(paths), f"{prose()} {key}{assign}", value, 1),
                   Finding(pick.choice(paths), f"{key}{pick.choice([' = ', ': '])}", run(mixed, pick.randint(20, 40)), 1),
-                  Finding(pick.choice(paths), f"{prose()} {digest} ", run(hexes, pick.choice((32, 40, 64))), 0),
+                  Finding(pick.choice(paths), f"{prose()} {digest} ", run(hexes, pick.choice((16, 18, 24, 32, 40, 64))), 0),
                   Finding(pick.choice(paths), f"{prose()} ", pick.choice(["", "-", "_", "."]).join(
                       word() for _ in range(pick.randint(4, 7))), 0),
                   Finding(pick.choice(paths), f"{key}{assign}", pick.choice(
-                      ["x" * pick.randint(16, 40), "-".join(["your", word(), word(), word()]), "0" * 32, "=" * 20]), 0),
+                      ["x" * pick.randint(16, 40), "-".join(["your", word(), word(), word()]), "0" * 32, "-" * 20]), 0),
                   Finding(pick.choice(tests), f"{key}{assign}", run(hexes, 40), 0)]
     return found
 
