@@ -82,5 +82,13 @@ def test_odd_rows(spark):
     assert found == [(0, 3), (1, 1), (3, 3), (3, 3), (5, 3), (8, 8), (9, 8)]
     kept = simhash.keep_one(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 3, 8]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 8]
     assert simhash.near_duplicates(docs.where("false")).count() == 0
+
+
+def test_repeated_and_missing_ids_take_no_other_text_along(spark):
+    rows = [(4, "one text about gates"), (4, "something else altogether"), (4, "something else altogether"),
+            (2, "one text about gates"), (None, "a third, which has no id"), (None, "a fourth, without one either")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[1], *rows[3:]}
+    assert kept.count() == 4

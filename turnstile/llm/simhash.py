@@ -196,9 +196,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
              max_bits: int = 4) -> DataFrame:
-    """``docs`` with one row of each component: the one with the smallest id.
-    Of rows that repeat an id one stays; rows without an id all stay."""
-    classes = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, max_bits)
-    chosen = classes.where("id = component").select(F.col("id").alias(id_col)).distinct()
-    kept = docs.join(chosen, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    """``docs`` with one row of each component: the one with the smallest id,
+    then text hash.  Rows are told apart by id and text, so of equal rows one
+    stays, and a repeated id takes no different text along.  Rows without an id
+    stay only where their component has no other."""
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    classes = near_duplicates(texts, "key", "text", shingle_words, max_bits)
+    chosen = classes.where(F.col("id").eqNullSafe(F.col("component"))).select(F.col("id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
