@@ -3,6 +3,8 @@ on any storage the cluster mounts (HDFS, object stores, local disks)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +33,31 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def join_parts(spark: SparkSession, folder: str, first_line: str, dst: str) -> None:
+    """One new file ``dst`` from ``first_line`` and the part files of ``folder``,
+    in order.  The parts are copied in small buffers under a hidden name, which
+    the finished file then loses; an existing ``dst`` stays and fails the call."""
+    parts, folder_path, jvm = _fs(spark, folder)
+    fs, target, _ = _fs(spark, dst)
+    if fs.exists(target):
+        raise FileExistsError(dst)
+    hidden = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
+    try:
+        out.write(bytearray(f"{first_line}\n", "utf-8"))
+        for name in sorted(str(s.getPath().getName()) for s in parts.listStatus(folder_path)):
+            if name.startswith("part-"):
+                source = parts.open(jvm.org.apache.hadoop.fs.Path(folder_path, name))
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 16, False)
+                finally:
+                    source.close()
+    finally:
+        out.close()
+    if not fs.rename(hidden, target):
+        raise OSError(f"could not move {hidden} to {dst}")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p, _ = _fs(spark, path)
