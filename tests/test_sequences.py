@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from turnstile.operators.hierarchy import walk_to_root
-from turnstile.operators.sequences import day_bucket, with_last_marked, with_previous
+from turnstile.operators.sequences import hour_bucket, with_last_marked, with_previous
 
 
 def _rows(seed=7, n=400):
@@ -42,15 +42,25 @@ def _brute(rows):
 def test_previous_and_last_marked_match_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id string, card long, timestamp timestamp, d long")
-    x = with_previous(df, "card", ("timestamp", "id"), day_bucket(), ["id", "timestamp"])
+    x = with_previous(df, "card", ("timestamp", "id"), hour_bucket(), ["id", "timestamp"])
     gap = F.unix_seconds("timestamp") - F.unix_seconds("prev_timestamp")
     x = x.withColumn("new", F.col("prev_id").isNull() | (gap > 3600))
-    x = with_last_marked(x, "card", ("timestamp", "id"), day_bucket(), "new", "timestamp", "start")
+    x = with_last_marked(x, "card", ("timestamp", "id"), hour_bucket(), "new", "timestamp", "start")
     got = {r["id"]: (r["prev_id"], r["start"]) for r in x.collect()}
     prev, mark = _brute(rows)
     assert got == {k: (prev[k], mark[k]) for k in prev}
 
 
+def test_one_busy_card_day_spreads_over_tasks(spark):
+    start = F.to_timestamp(F.lit("2026-03-05 00:00:00"))
+    df = spark.range(5000).select(F.format_string("id%05d", "id").alias("id"), F.lit(1).alias("card"),
+                                  (start + F.make_dt_interval(secs=F.col("id") * 17)).alias("timestamp"))
+    x = with_previous(df, "card", ("timestamp", "id"), hour_bucket(), ["id"])
+    assert x.where("prev_id = format_string('id%05d', cast(substring(id, 3) as int) - 1)").count() == 4999
+    spread = df.repartition(8, "card", hour_bucket()).groupBy(F.spark_partition_id()).count()
+    assert spread.count() > 3
+
+
 def test_walk_to_root_ok_orphan_cycle(spark):
     nodes = spark.createDataFrame(
         [("1", None), ("2", "1"), ("3", "2"), ("4", "3"), ("5", "99"), ("6", "5"), ("7", "8"), ("8", "7"),

@@ -29,13 +29,14 @@ def _valid_at(t: Column, start: Column, end: Column) -> Column:
 
 
 def lookup_as_of(events: DataFrame, dim: DataFrame, event_key: Column, dim_key: str,
-                 surrogate: str, out: str, ts: str = "timestamp") -> DataFrame:
+                 surrogate: str, out: str, ts: str = "timestamp", also: dict[str, str] | None = None) -> DataFrame:
     """Adds ``out``: the surrogate of the ``dim`` version whose key equals
     ``event_key`` and whose range holds the event time; null when none (no
     version yet, unknown key, null time).  Ranges of a key never overlap, so
-    each event keeps exactly one row."""
+    each event keeps exactly one row.  ``also`` names further columns to add
+    from the same version, as ``{new name: column of dim}``."""
     d = dim.select(F.col(dim_key).alias("_dk"), F.col(START).alias("_ds"), F.col(END).alias("_de"),
-                   F.col(surrogate).alias(out))
+                   F.col(surrogate).alias(out), *[F.col(c).alias(n) for n, c in (also or {}).items()])
     e = events.withColumn("_ek", event_key).withColumn("_et", to_utc_ntz(ts))
     cond = (F.col("_ek") == F.col("_dk")) & _valid_at(F.col("_et"), F.col("_ds"), F.col("_de"))
     return e.join(d, cond, "left").drop("_ek", "_et", "_dk", "_ds", "_de")
@@ -54,13 +55,15 @@ def gate_key_text(col: str = "dm_gate_key") -> Column:
     return F.col(col).cast("string")
 
 
-def enrich(passages: DataFrame, gates: DataFrame, cards: DataFrame, mode: str = "as_of") -> DataFrame:
+def enrich(passages: DataFrame, gates: DataFrame, cards: DataFrame, mode: str = "as_of",
+           card_columns: dict[str, str] | None = None) -> DataFrame:
     """Landing passages to staging fact rows (every column nullable): gate
-    and card surrogates plus date and time keys."""
+    and card surrogates plus date and time keys.  ``card_columns`` adds columns
+    of the card version found as of the event, as ``{new name: column}``."""
     if mode == "as_of":
         staged = lookup_as_of(passages, gates, gate_key_text(), "gate_key", "dm_gate_id", "dm_gate_id")
         staged = lookup_as_of(staged, cards, F.col("dm_passcard_key"), "passcard_key", "dm_passcard_id",
-                              "dm_passcard_id")
+                              "dm_passcard_id", also=card_columns)
     elif mode == "current":
         staged = lookup_current(passages, gates, gate_key_text(), "gate_key", "dm_gate_id", "flag", "dm_gate_id")
         staged = lookup_current(staged, cards, F.col("dm_passcard_key"), "passcard_key", "dm_passcard_id",

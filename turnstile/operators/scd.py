@@ -162,6 +162,32 @@ def load_dimension(lines: DataFrame, spec: DimensionSpec, dim: DataFrame | None
     return apply_snapshots(stage_lines(lines, spec), spec, dim).drop("opened_by")
 
 
+def file_counts(lines: DataFrame, accepted: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """What each snapshot file does to an empty dimension when all load in
+    order: keys that are new, changed, unchanged or, though known, absent.
+
+    ``lines`` are all lines and name the files, ``accepted`` those that load.
+    Counts are taken per key and file, then per file, so the last window orders
+    one row for each file.
+    """
+    in_order = Window.partitionBy(spec.key_name).orderBy("file_time", "file_name")
+    prior, own = F.col("_prior"), F.col(spec.hash_name)
+    met = stage_lines(accepted, spec).withColumn("_prior", F.lag(own).over(in_order))
+    found = met.groupBy("file_name").agg(
+        F.count_if(prior.isNull()).alias("new_keys"), F.count_if(prior != own).alias("changed_keys"),
+        F.count_if(prior == own).alias("unchanged_keys"))
+    names = ("new_keys", "changed_keys", "unchanged_keys")
+    idle = lines.select("file_name").distinct().select("file_name", *[F.lit(0).cast("long").alias(n) for n in names])
+    per_file = found.unionByName(idle).groupBy("file_name").agg(*[F.sum(n).alias(n) for n in names]).withColumn(
+        "file_time", epoch_to_ntz(export_epoch("file_name")))
+    earlier = Window.orderBy("file_time", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.coalesce(F.sum("new_keys").over(earlier), F.lit(0))
+    return per_file.select(
+        F.lit(spec.entity).alias("entity"), "file_name", "file_time", *names,
+        (known - F.col("changed_keys") - F.col("unchanged_keys")).alias("absent_keys"),
+        (F.col("new_keys") + F.col("changed_keys")).alias("versions_opened"))
+
+
 def previous_value_carried(versions: DataFrame, key: str, value: str, prev_name: str) -> DataFrame:
     """Type 3 column: the value a key held before its last change of ``value``.
 

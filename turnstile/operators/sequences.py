@@ -2,10 +2,10 @@
 
 A plain window partitioned by card sends all of a card's passages to one
 task; a shared visitor card can carry a large share of all traffic.  These
-helpers partition by (card, day) instead, and stitch the days together with a
-small per-(card, day) summary: the previous row of a day's first passage is
-the last passage of the card's previous active day.  The summary has one row
-per card and active day, so it grows with time, not with traffic.
+helpers partition by (card, hour) instead, and stitch the hours together with
+a small summary: the previous row of an hour's first passage is the last
+passage of the card's previous active hour.  The summary has one row per card
+and active hour, so for a busy card it grows with time, not with traffic.
 """
 
 from __future__ import annotations
@@ -55,6 +55,6 @@ def with_last_marked(df: DataFrame, key: str, order: Sequence[str], bucket: Colu
             .drop("_local", "_carry", "_bucket"))
 
 
-def day_bucket(ts: str = "timestamp") -> Column:
-    """UTC day of a timestamp, the bucket used to split hot cards."""
-    return F.to_date(F.col(ts))
+def hour_bucket(ts: str = "timestamp") -> Column:
+    """Hour of a timestamp, the bucket used to split hot cards."""
+    return F.date_trunc("hour", F.col(ts))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import facts as fx
 from turnstile.operators.scd import END, START
-from turnstile.operators.sequences import day_bucket, with_last_marked, with_previous
+from turnstile.operators.sequences import hour_bucket, with_last_marked, with_previous
 from turnstile.plans import core
 from turnstile.plans.dimensions import department_hierarchy_paths
 
@@ -16,13 +16,10 @@ ORDER = ("timestamp", "id")
 
 
 def facts_with_holder(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
-    """Facts (or other rows with ``dm_passcard_id`` and ``timestamp``) with
-    the card holder (the passcard version's person key) and the holder's
-    person version and department at that time."""
-    f = core.facts(spark, tables_dir) if rows is None else rows
-    cards = core.dimension(spark, tables_dir, "passcard").select(
-        F.col("dm_passcard_id").alias("_cid"), F.col("dm_person_id").alias("person_key"))
-    with_holder = f.join(cards, F.col("dm_passcard_id") == F.col("_cid"), "left").drop("_cid")
+    """Facts (or other rows with ``person_key`` and ``timestamp``) with the card
+    holder (the passcard version's person key) and the holder's person version
+    and department at that time."""
+    with_holder = core.facts_with_card(spark, tables_dir, person_key="dm_person_id") if rows is None else rows
     persons = core.dimension(spark, tables_dir, "person").select(
         F.col("person_key").alias("_pk"), F.col(START).alias("_s"), F.col(END).alias("_e"),
         F.col("dm_person_id").alias("holder_version"), F.col("current_dm_department_id").alias("department_key"))
@@ -65,7 +62,7 @@ def department_rollup_passages(spark: SparkSession, tables_dir: str) -> DataFram
 def anti_passback_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Granted passages repeating the card's previous granted direction."""
     g = core.granted_facts(spark, tables_dir).select("id", "dm_passcard_key", "timestamp", "dm_direction_id")
-    x = with_previous(g, "dm_passcard_key", ORDER, day_bucket(), ["id", "timestamp", "dm_direction_id"])
+    x = with_previous(g, "dm_passcard_key", ORDER, hour_bucket(), ["id", "timestamp", "dm_direction_id"])
     return x.filter(F.col("prev_id").isNotNull() & (F.col("dm_direction_id") == F.col("prev_dm_direction_id"))).select(
         "id", "dm_passcard_key", "timestamp", "dm_direction_id", "prev_id", "prev_timestamp")
 
@@ -73,10 +70,10 @@ def anti_passback_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _chains(df: DataFrame, gap_seconds: int) -> DataFrame:
     """Adds ``chain_start``: rows of a card more than ``gap_seconds`` after the
     previous one start a new chain."""
-    x = with_previous(df, "dm_passcard_key", ORDER, day_bucket(), ["timestamp"])
+    x = with_previous(df, "dm_passcard_key", ORDER, hour_bucket(), ["timestamp"])
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     x = x.withColumn("_new", F.col("prev_timestamp").isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
-    return with_last_marked(x, "dm_passcard_key", ORDER, day_bucket(), "_new", "timestamp", "chain_start")
+    return with_last_marked(x, "dm_passcard_key", ORDER, hour_bucket(), "_new", "timestamp", "chain_start")
 
 
 def card_visit_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 14400) -> DataFrame:
@@ -168,7 +165,7 @@ def card_impossible_travel(spark: SparkSession, tables_dir: str, max_seconds: in
     building = loc.groupBy(F.col("dm_gate_id").alias("_gk")).agg(F.min("dm_building_id").alias("building"))
     g = core.granted_facts(spark, tables_dir).select("id", "dm_passcard_key", "timestamp", "dm_gate_key")
     g = g.join(building, F.col("dm_gate_key").cast("string") == F.col("_gk"), "left").drop("_gk")
-    x = with_previous(g, "dm_passcard_key", ORDER, day_bucket(), ["id", "timestamp", "building"])
+    x = with_previous(g, "dm_passcard_key", ORDER, hour_bucket(), ["id", "timestamp", "building"])
     apart = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(1_000_000.0)
     return x.filter(F.col("building").isNotNull() & F.col("prev_building").isNotNull()
                     & (F.col("building") != F.col("prev_building")) & (apart <= max_seconds)).select(

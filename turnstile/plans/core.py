@@ -59,9 +59,17 @@ def dimension(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     return scd.load_dimension(lines, dims.SPECS[entity]).select(*dims.table_columns(entity))
 
 
-def staged_facts(spark: SparkSession, tables_dir: str, mode: str = "as_of") -> DataFrame:
+def staged_facts(spark: SparkSession, tables_dir: str, mode: str = "as_of",
+                 card_columns: dict[str, str] | None = None) -> DataFrame:
     return fx.enrich(passages(spark, tables_dir), dimension(spark, tables_dir, "gate"),
-                     dimension(spark, tables_dir, "passcard"), mode)
+                     dimension(spark, tables_dir, "passcard"), mode, card_columns)
+
+
+def facts_with_card(spark: SparkSession, tables_dir: str, **columns: str) -> DataFrame:
+    """Facts with columns of their card version (``new_name="column"``), taken
+    in the lookup that resolves the card."""
+    staged = staged_facts(spark, tables_dir, card_columns=columns)
+    return staged.filter(fx.error_cause().isNull()).select(*fx.FACT_COLUMNS, *columns)
 
 
 def facts_and_errors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

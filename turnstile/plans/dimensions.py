@@ -287,3 +287,15 @@ def scd_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             "dimension", "r.*")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def dimension_version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions that each snapshot file opens in its dimension, with the keys
+    it adds, changes, repeats and leaves out, to watch churn in the exports."""
+    out = None
+    for entity, spec in dims.SPECS.items():
+        lines = core.snapshot_lines(spark, tables_dir, entity)
+        accepted = core.passcard_lines_with_known_owner(spark, tables_dir) if entity == "passcard" else lines
+        counts = scd.file_counts(lines, accepted, spec)
+        out = counts if out is None else out.unionByName(counts)
+    return out

@@ -208,8 +208,8 @@ def daily_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = core.classified_messages(spark, tables_dir)
     by_publish = c.groupBy(F.to_date("publish_time").alias("day")).agg(
         F.count("*").alias("messages"), F.count_if(F.col("accepted")).alias("accepted"))
-    staged = core.staged_facts(spark, tables_dir).filter(F.col("timestamp").isNotNull()).withColumn(
-        "cause", fx.error_cause())
+    staged = core.staged_facts(spark, tables_dir, card_columns={"person_key": "dm_person_id"}).filter(
+        F.col("timestamp").isNotNull()).withColumn("cause", fx.error_cause())
     is_fact = F.col("cause").isNull()
     with_holder = facts_with_holder(spark, tables_dir, staged)
     by_event = with_holder.groupBy(F.to_date("timestamp").alias("day")).agg(

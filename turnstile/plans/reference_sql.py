@@ -835,3 +835,68 @@ BY_QUERY.update({
     "daily_site_summary": DAILY_SITE_SUMMARY,
     "scd_integrity_report": SCD_INTEGRITY_REPORT,
 })
+
+GATE_OCCUPANCY_BY_LOCATION = f"""
+SELECT p.dm_building_id, p.zone, date_trunc('hour', f.timestamp) AS hour_start, count(*) AS passages,
+       count(DISTINCT f.dm_passcard_key) AS cards
+FROM ({FACTS}) f LEFT JOIN (
+  SELECT DISTINCT dm_gate_id AS gate, dm_building_id,
+         CASE WHEN room_number BETWEEN 101 AND 599
+              THEN ['Hall', 'Back Yard', 'Developers Zone', 'Kitchen', 'Meeting Room'][room_number // 100] END AS zone
+  FROM ({LOCATION_VERSIONS}) WHERE flag = 'Y') p ON p.gate = CAST(f.dm_gate_key AS VARCHAR)
+GROUP BY ALL
+"""
+
+ACCESS_POLICY_VIOLATIONS = f"""
+WITH levels AS (SELECT *, TRY_CAST(dm_security_id AS BIGINT) AS level FROM ({LOCATION_VERSIONS})),
+granted AS (
+  SELECT f.id, f.dm_passcard_key, f.dm_gate_key, f.timestamp, f.dm_status_id, c.dm_security_id AS card_level,
+         c.dm_person_id, max(l.level) AS required_level
+  FROM ({FACTS}) f JOIN ({PASSCARD_VERSIONS}) c USING (dm_passcard_id)
+  LEFT JOIN levels l ON l.dm_gate_id = CAST(f.dm_gate_key AS VARCHAR) AND l.level BETWEEN 1 AND 3
+    AND l.effective_start_date <= f.timestamp AND (l.effective_end_date IS NULL OR f.timestamp < l.effective_end_date)
+  WHERE f.dm_status_id IN (1, 2) GROUP BY ALL)
+SELECT * FROM (
+  SELECT g.id, g.dm_passcard_key, g.dm_gate_key, g.timestamp, g.card_level, g.required_level,
+         coalesce(g.card_level < 1 AND g.required_level IS NOT NULL OR g.card_level > g.required_level, false) AS level_too_low,
+         coalesce(g.dm_status_id = 2 AND g.required_level <= 2, false) AS biometric_failed,
+         coalesce(p.end_date < CAST(g.timestamp AS DATE), false) AS holder_left
+  FROM granted g LEFT JOIN ({PERSON_VERSIONS}) p ON p.person_key = g.dm_person_id AND p.current_flag = 'Y')
+WHERE level_too_low OR biometric_failed OR holder_left
+"""
+
+
+def _file_counts(entity: str, table: str, key: str, tracked: list[str], where: str = "TRUE") -> str:
+    """Keys that each file adds, changes, repeats and leaves out."""
+    return f"""
+(WITH held AS (SELECT {key} AS k, file_name, {EPOCH} AS epoch, max({_hash(*tracked)}) AS h
+               FROM {table} WHERE {where} AND {key} IS NOT NULL GROUP BY ALL),
+met AS (SELECT *, lag(h) OVER (PARTITION BY k ORDER BY epoch, file_name) AS prior FROM held),
+files AS (SELECT DISTINCT file_name, {EPOCH} AS epoch FROM {table})
+SELECT '{entity}' AS entity, f.file_name, make_timestamp(f.epoch * 1000000) AS file_time,
+       count(*) FILTER (m.k IS NOT NULL AND m.prior IS NULL) AS new_keys, count(*) FILTER (m.prior <> m.h) AS changed_keys,
+       count(*) FILTER (m.prior = m.h) AS unchanged_keys,
+       (SELECT count(DISTINCT e.k) FROM held e WHERE e.epoch < f.epoch) - count(m.prior) AS absent_keys,
+       count(*) FILTER (m.k IS NOT NULL AND m.prior IS DISTINCT FROM m.h) AS versions_opened
+FROM files f LEFT JOIN met m ON m.file_name = f.file_name GROUP BY f.file_name, f.epoch)
+"""
+
+
+DIMENSION_VERSION_COUNTS = " UNION ALL ".join([
+    _file_counts("gate", "gate_snapshots", "id", ["contact_information", "state", "throughput"]),
+    _file_counts("department", "department_snapshots", "id", ["building_id", "name", "description", "parent_id"]),
+    _file_counts("location", "location_snapshots", "id",
+                 ["building_id", "security_id", "gate_id", "room_number", "floor", "description"]),
+    _file_counts("person", "person_snapshots", "id",
+                 ["department_id", "position_id", "name", "surname", "salary", "phone", "start_date", "end_date"]),
+    _file_counts("passcard", "passcard_batches", "TRY_CAST(id AS BIGINT)",
+                 ["person_id", "CAST(TRY_CAST(security_id AS BIGINT) AS VARCHAR)",
+                  "CAST(TRY_CAST(start_date AS BIGINT) AS VARCHAR)", f"CAST({_EXPIRY} AS VARCHAR)"],
+                 where="person_id IN (SELECT id FROM person_snapshots WHERE id IS NOT NULL)"),
+])
+
+BY_QUERY.update({
+    "gate_occupancy_by_location": GATE_OCCUPANCY_BY_LOCATION,
+    "access_policy_violations": ACCESS_POLICY_VIOLATIONS,
+    "dimension_version_counts": DIMENSION_VERSION_COUNTS,
+})
