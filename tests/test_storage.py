@@ -73,6 +73,7 @@ def test_export_then_reload_opens_nothing(spark, data_dir, scratch):
         F.col("dm_position_id").alias("position_id"), "name", "surname", F.col("salary").cast("string").alias("salary"),
         "phone", warehouse.unpadded_date("start_date").alias("start_date"), warehouse.unpadded_date("end_date").alias("end_date"))
     snapshot_csv.write_snapshot_csv(cells, f"{scratch}/persons/persons_1800000000.csv", snapshot_csv.SNAPSHOT_COLUMNS["persons"])
+    assert os.path.isfile(f"{scratch}/persons/persons_1800000000.csv")
     lines = snapshot_csv.read_snapshot_csv(spark, f"{scratch}/persons/*.csv", "persons", scratch)
     after = scd.apply_snapshots(scd.stage_lines(lines, dims.PERSON), dims.PERSON, persons)
     assert after.filter(F.col("opened_by").isNotNull()).count() == 0
@@ -241,6 +242,10 @@ def test_second_refresh_changes_nothing(spark, data_dir, scratch):
     counts = [sorted(map(tuple, warehouse.refresh_warehouse_at(spark, scratch, f"{data_dir}/sf0.001", run).collect()))
               for run in ("run-1", "run-2")]
     assert counts[0] == counts[1] and all(rows for _, _, rows in counts[0])
+    audit = warehouse.read_table(spark, scratch, "landing", "load_audit").collect()
+    assert {r["run_id"] for r in audit} == {"run-1"}  # the second run brought nothing
+    want = warehouse.audit_counts(spark, f"{data_dir}/sf0.001").collect()
+    assert {(r["stage"], r["outcome"], r["rows"]) for r in audit} == set(map(tuple, want))
 
 
 def test_drain_passes_over_bad_and_unknown_files(spark, scratch):

@@ -394,13 +394,14 @@ def ingest_landing(spark: SparkSession, root: str, tables_dir: str) -> None:
 
 def refresh_warehouse_at(spark: SparkSession, root: str, tables_dir: str, run_id: str) -> DataFrame:
     """Layout, dimensions (department, person, passcard, gate, location),
-    landing, fact and errors, then both marts; the first failure stops the
-    refresh.  Returns the row count of each stage's table."""
+    landing, fact and errors, their audit, then both marts; the first failure
+    stops the refresh.  Returns the row count of each stage's table."""
     ensure_layout(spark, root)
     for entity in LOAD_ORDER:
         load_entity(spark, root, entity, core.snapshot_lines(spark, tables_dir, entity), run_id)
     ingest_landing(spark, root, tables_dir)
     load_fact(spark, root, run_id)
+    record_audit(spark, root, run_id)
     refresh_throughput(spark, root)
     refresh_analysis(spark, root)
     counts = [(e, i + 1, dimension_table(spark, root, e).count()) for i, e in enumerate(LOAD_ORDER)]
@@ -446,6 +447,23 @@ def backfill_fact_days(spark: SparkSession, tables_dir: str, first_day: int = 20
 # ------------------------------------------------------------------ audit
 
 
+def record_audit(spark: SparkSession, root: str, run_id: str) -> None:
+    """Add what this load brought to ``landing/load_audit``, by stage and
+    outcome.  Ingest counts are what the landing and dead-letter tables hold
+    beyond earlier runs' counts; fact counts are the rows this load staged."""
+    landed = read_table(spark, root, "landing", "fk_passage").select(F.lit("accepted").alias("outcome"))
+    rejected = jobs.read_dead_letters(spark, wh.table_path(root, "landing", "dead_letters")).select("reason")
+    before = read_table(spark, root, "landing", "load_audit").where("stage = 'ingest'").select("outcome", (-F.col("rows")).alias("n"))
+    ingest = (landed.union(rejected).groupBy("outcome").agg(F.count("*").alias("n")).unionByName(before)
+              .groupBy("outcome").agg(F.sum("n").alias("rows")).where("rows > 0"))
+    staged = wh.read(spark, root, "staging", "fk_passage")
+    fact = staged.groupBy(F.when(fx.error_cause().isNull(), "fact").otherwise("error").alias("outcome")).agg(
+        F.count("*").alias("rows"))
+    rows = ingest.withColumn("stage", F.lit("ingest")).unionByName(fact.withColumn("stage", F.lit("fact")))
+    counted = [(run_id, r["stage"], r["outcome"], r["rows"]) for r in rows.collect()]  # one row for each outcome
+    wh.append(spark.createDataFrame(counted, AUDIT_SCHEMA), root, "landing", "load_audit")
+
+
 def audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per stage and outcome: ingest (accepted or reject reason per
     message) and fact (fact or error per passage)."""
