@@ -56,13 +56,19 @@ def _with_fields(raw: DataFrame, keep: list[str]) -> DataFrame:
                          *[_kind(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in CONTRACT_FIELDS])
 
 
-def _int_value(name: str) -> tuple[Column, Column]:
-    n = F.try_variant_get(F.col(f"_f_{name}"), "$", "bigint")
-    ok = (F.col(f"_k_{name}") == "BIGINT") & n.between(INT32_MIN, INT32_MAX)
-    return n, ok
-
-
-def parse_messages(raw: DataFrame) -> DataFrame:
+def _int_value(name: str, mistyped: bool = False) -> tuple[Column, Column]:
+    value, kind = F.col(f"_f_{name}"), F.col(f"_k_{name}")
+    if not mistyped:
+        n = F.try_variant_get(value, "$", "bigint")
+        return n, (kind == "BIGINT") & n.between(INT32_MIN, INT32_MAX)
+    text = F.try_variant_get(value, "$", "string")
+    whole = ((kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"\A-?[0-9]+\z"))
+             | (kind.startswith("DECIMAL") & text.rlike(r"\A-?[0-9]+(?:\.0+)?\z")))
+    n = F.regexp_extract(text, r"\A-?[0-9]+", 0).try_cast("long")
+    return n, whole & n.between(INT32_MIN, INT32_MAX)
+
+
+def parse_messages(raw: DataFrame, mistyped: bool = False) -> DataFrame:
     """Typed passage fields for every message, repeats included.
 
     Keeps ``message_id``, ``publish_time`` and the raw ``payload``.  A field
@@ -70,14 +76,15 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     string (kept exactly, never trimmed), keys JSON integer literals within
     32 bits (quoted, fractional or exponent forms give null), ``timestamp`` a
     string in the wire or ISO form.  Missing fields are null, extra fields
-    ignored.
+    ignored.  With ``mistyped``, integers may also come quoted (``"12"``) or with
+    a zero fraction (``12.0``), for retries of messages that failed.
     """
     keep = ["message_id", "publish_time", "payload"]
     s = _with_fields(raw, keep)
     obj = F.col("is_object")
     cols = [obj, F.when(obj & (F.col("_k_id") == "STRING"), F.variant_get(F.col("_f_id"), "$", "string")).alias("id")]
     for name in INT_FIELDS:
-        n, ok = _int_value(name)
+        n, ok = _int_value(name, mistyped)
         cols.append(F.when(obj & ok, n).alias(name))
     ts_text = F.when(obj & (F.col("_k_timestamp") == "STRING"), F.variant_get(F.col("_f_timestamp"), "$", "string"))
     typed = s.select(*keep, *cols, ts_text.alias("timestamp_text"))

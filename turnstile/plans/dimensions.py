@@ -180,7 +180,7 @@ def salary_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def department_headcount_as_of(spark: SparkSession, tables_dir: str, first_day: str = "2026-03-01",
-                               last_day: str = "2026-03-30") -> DataFrame:
+                               last_day: str = "2026-03-31") -> DataFrame:
     """Headcount per department at the start of each day in the window.
 
     Each version expands to the days whose midnight it covers (a bounded

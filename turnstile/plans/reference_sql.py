@@ -614,7 +614,7 @@ GROUP BY h.hour_start
 DEPARTMENT_HEADCOUNT_AS_OF = f"""
 SELECT CAST(d AS DATE) AS as_of_date, current_dm_department_id AS department_key,
        count(DISTINCT person_key) AS headcount
-FROM range(TIMESTAMP '2026-03-01 00:00:00', TIMESTAMP '2026-03-31 00:00:00', INTERVAL 1 DAY) t(d)
+FROM range(TIMESTAMP '2026-03-01 00:00:00', TIMESTAMP '2026-04-01 00:00:00', INTERVAL 1 DAY) t(d)
 JOIN ({PERSON_VERSIONS}) p ON p.effective_start_date <= d AND (p.effective_end_date IS NULL OR d < p.effective_end_date)
 WHERE p.current_dm_department_id IS NOT NULL AND (p.end_date IS NULL OR p.end_date >= CAST(d AS DATE))
 GROUP BY ALL

@@ -16,6 +16,7 @@ from turnstile.operators import facts as fx
 from turnstile.operators import marts
 from turnstile.operators import messages as msg
 from turnstile.operators import scd
+from turnstile.operators.rejects import set_aside
 from turnstile.plans import core
 from turnstile.session import scratch_dir, use_utc
 from turnstile.sources import files, inbox
@@ -167,20 +168,20 @@ class LoadResult:
 def load_entity(spark: SparkSession, root: str, entity: str, lines: DataFrame, run_id: str) -> LoadResult:
     """Check required cells, land snapshot lines with the run id, stage the
     run with its hash, apply it to the entity's dimension and store the new
-    version.  Passcard lines whose owner no person version names are kept in
-    ``landing/dm_passcard_unknown_owners``."""
+    version.  Lines that the load sets aside are kept with the reason in
+    ``landing/set_aside_lines``."""
     lines_read = enforce_required(lines, entity)
     landed = lines.drop(csv.MALFORMED).withColumn("run_id", F.lit(run_id))
     wh.append(landed, root, "landing", f"{ENTITY_TABLE[entity]}_lines", "run_id")
     run = wh.read(spark, root, "landing", f"{ENTITY_TABLE[entity]}_lines").filter(F.col("run_id") == run_id).drop("run_id")
+    spec, known = dims.SPECS[entity], None
     if entity == "passcard":
         persons = wh.read_versioned(spark, root, "target", "dm_person")
         known = (persons.select(F.col("person_key").alias("person_id")).distinct() if persons is not None
                  else spark.createDataFrame([], "person_id string"))
-        rejected = run.join(known, "person_id", "left_anti").withColumn("run_id", F.lit(run_id))
-        wh.append(rejected, root, "landing", "dm_passcard_unknown_owners", "run_id")
+    wh.append(set_aside(run, spec, known).withColumn("run_id", F.lit(run_id)), root, "landing", "set_aside_lines", "run_id")
+    if known is not None:
         run = run.join(known, "person_id", "left_semi")
-    spec = dims.SPECS[entity]
     staged = scd.stage_lines(run, spec)
     wh.overwrite(staged, root, "staging", ENTITY_TABLE[entity])
     staged = wh.read(spark, root, "staging", ENTITY_TABLE[entity])
@@ -276,6 +277,21 @@ def high_water(spark: SparkSession, root: str, layer: str, table: str, column: s
     return read_table(spark, root, layer, table).agg(F.max(column)).first()[0]
 
 
+def log_touched_days(facts: DataFrame, root: str, run_id: str, days: list[int] | None = None) -> int:
+    """Tell the marts which days a load changes: those of ``facts``, and ``days``.
+
+    Call it before writing the facts: after a stop in between, the marts
+    refresh days in vain rather than miss them."""
+    spark = facts.sparkSession
+    seq = _next_seq(spark, root)
+    touched = facts.groupBy("dm_date_id").agg(F.count("*").alias("rows"))
+    if days:
+        touched = touched.unionByName(spark.createDataFrame([(d, 0) for d in days], "dm_date_id bigint, rows bigint"))
+    log = touched.select(F.lit(run_id).alias("run_id"), F.lit(seq).cast("long").alias("seq"), "dm_date_id", "rows")
+    wh.append(log, root, "target", "fact_load_log")
+    return seq
+
+
 def load_fact(spark: SparkSession, root: str, run_id: str, lookback_hours: int | None = 24,
               days: list[int] | None = None) -> dict:
     """Move landed passages into the fact and error tables.
@@ -312,9 +328,12 @@ def load_fact(spark: SparkSession, root: str, run_id: str, lookback_hours: int |
             seen = fact.select("id").unionByName(errors.select("id"))
         rows = rows.join(seen, "id", "left_anti")
     else:
-        first, last = min(days), max(days)
-        rows = landing.filter(date_key("event_date").between(first, last)).filter(date_key("timestamp").isin(*days))
+        # an id may have been sent again with another time: its kept message decides
+        held = landing.filter(date_key("event_date").between(min(days), max(days))).filter(date_key("timestamp").isin(*days))
+        rows = landing.join(held.select("id").distinct(), "id", "left_semi")
     passages = msg.distinct_passages(rows.drop("event_date"))
+    if days is not None:
+        passages = passages.filter(date_key("timestamp").isin(*days))
     # Staging holds this run's resolved rows once: the fact, the error table
     # and the load log all read it, so nothing is recomputed against tables
     # this run is writing, and a lost executor re-reads instead of re-joining.
@@ -323,14 +342,7 @@ def load_fact(spark: SparkSession, root: str, run_id: str, lookback_hours: int |
     facts, errs = fx.split_unresolved(staged)
     errs = errs.withColumn("dm_date_id", date_key("timestamp"))
     facts = facts.select(*[c for c in fx.FACT_COLUMNS if c != "dm_date_id"], "dm_date_id")
-    # The touched days are logged before the facts are written: after a stop in
-    # between, the marts refresh days in vain rather than miss them.
-    seq = _next_seq(spark, root)
-    new_facts = facts.groupBy("dm_date_id").agg(F.count("*").alias("rows"))
-    if days is not None:
-        new_facts = new_facts.unionByName(spark.createDataFrame([(d, 0) for d in days], "dm_date_id bigint, rows bigint"))
-    log = new_facts.select(F.lit(run_id).alias("run_id"), F.lit(seq).cast("long").alias("seq"), "dm_date_id", "rows")
-    wh.append(log, root, "target", "fact_load_log")
+    seq = log_touched_days(facts, root, run_id, days or [])
     if days is None:
         wh.append(facts, root, "target", "fk_passage", "dm_date_id")
         wh.append(errs, root, "target", "error_fk_passage", "dm_date_id")
@@ -392,13 +404,16 @@ def ingest_landing(spark: SparkSession, root: str, tables_dir: str) -> None:
         q.awaitTermination()
 
 
-def refresh_warehouse_at(spark: SparkSession, root: str, tables_dir: str, run_id: str) -> DataFrame:
+def refresh_warehouse_at(spark: SparkSession, root: str, tables_dir: str, run_id: str,
+                         lines: dict[str, DataFrame] | None = None) -> DataFrame:
     """Layout, dimensions (department, person, passcard, gate, location),
     landing, fact and errors, their audit, then both marts; the first failure
-    stops the refresh.  Returns the row count of each stage's table."""
+    stops the refresh.  ``lines`` gives an entity's snapshot lines where not the
+    whole table is to load.  Returns the row count of each stage's table."""
     ensure_layout(spark, root)
     for entity in LOAD_ORDER:
-        load_entity(spark, root, entity, core.snapshot_lines(spark, tables_dir, entity), run_id)
+        own = (lines or {}).get(entity)
+        load_entity(spark, root, entity, core.snapshot_lines(spark, tables_dir, entity) if own is None else own, run_id)
     ingest_landing(spark, root, tables_dir)
     load_fact(spark, root, run_id)
     record_audit(spark, root, run_id)

@@ -51,17 +51,19 @@ def append(df: DataFrame, root: str, layer: str, name: str, partition_by: str |
     w.parquet(table_path(root, layer, name))
 
 
-def overwrite_days(df: DataFrame, root: str, layer: str, name: str, days: list[int],
+def overwrite_days(df: DataFrame, root: str, layer: str, name: str, days: list[int | None],
                    partition_by: str = "dm_date_id") -> None:
-    """Replace exactly the partitions of ``days``.  A dynamic overwrite replaces
-    those that have rows in ``df``; the others are overwritten with no rows."""
+    """Replace exactly the partitions of ``days`` (None: rows without a day).  A
+    dynamic overwrite replaces those that have rows in ``df``; the others are
+    overwritten with no rows."""
     path = table_path(root, layer, name)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
     filled = {r[0] for r in df.select(partition_by).distinct().collect()}
     nothing = df.drop(partition_by).limit(0)
     for day in days:
-        if day not in filled and files.exists(df.sparkSession, f"{path}/{partition_by}={day}"):
-            nothing.write.mode("overwrite").parquet(f"{path}/{partition_by}={day}")
+        folder = f"{path}/{partition_by}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
+        if day not in filled and files.exists(df.sparkSession, folder):
+            nothing.write.mode("overwrite").parquet(folder)
 
 
 def create_empty(spark: SparkSession, root: str, layer: str, name: str, schema: str,
@@ -75,10 +77,15 @@ def create_empty(spark: SparkSession, root: str, layer: str, name: str, schema:
 # ------------------------------------------------------------ versioned tables
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    done = [d for d in files.list_dirs(spark, path)
+def finished_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a versioned table that were written to the end, oldest first."""
+    return [f"{path}/{d}" for d in files.list_dirs(spark, path)
             if d.startswith("v=") and files.has_success_marker(spark, f"{path}/{d}")]
-    return f"{path}/{done[-1]}" if done else None
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    done = finished_versions(spark, path)
+    return done[-1] if done else None
 
 
 def read_versioned(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
