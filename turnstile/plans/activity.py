@@ -129,24 +129,18 @@ def site_occupancy_hourly(spark: SparkSession, tables_dir: str, first_hour: str
     """Card holders inside at the end of each hour, from granted entries and exits.
 
     A card is inside at an hour's end when its latest granted passage of that
-    day before the end is an entry.  An entry therefore covers the hour ends
-    after it up to the card's next granted passage that day (or the day's
-    end), so each entry expands to at most 24 rows; intervals of one card
-    never overlap, so a plain count is a count of distinct cards.  The next
-    passage comes from a window per (card, day), bounded by one card's daily
-    traffic."""
-    g = core.granted_facts(spark, tables_dir).select("id", "dm_passcard_key", "timestamp", "dm_direction_id")
-    day = F.to_date("timestamp")
-    w = Window.partitionBy("dm_passcard_key", day).orderBy("timestamp", "id")
-    entries = g.withColumn("next_timestamp", F.lead("timestamp").over(w)).filter(F.col("dm_direction_id") == 1)
-    one_hour = F.expr("INTERVAL 1 HOUR")
-    day_end = F.date_add(day, 1).cast("timestamp")
-    first_end = F.date_trunc("hour", "timestamp") + one_hour
-    last_end = F.when(F.col("next_timestamp").isNull(), day_end).otherwise(
-        F.least(day_end, F.date_trunc("hour", "next_timestamp")))
-    ends = entries.select(F.explode(
-        F.when(first_end <= last_end, F.sequence(first_end, last_end, one_hour)).otherwise(F.array())
-    ).alias("hour_end"))
+    day before the end is an entry.  Passages shrink to the latest of each card
+    and hour before the shuffle, so a busy card costs no task more than 24 rows a
+    day.  An entry covers the hour ends up to the card's next active hour, or the
+    day's end; these ranges never overlap, so a plain count counts cards."""
+    hour, one_hour = F.date_trunc("hour", "timestamp"), F.expr("INTERVAL 1 HOUR")
+    latest = core.granted_facts(spark, tables_dir).groupBy("dm_passcard_key", hour.alias("hour")).agg(
+        F.max_by("dm_direction_id", F.struct("timestamp", "id")).alias("direction"))
+    day = F.to_date("hour")
+    next_hour = F.lead("hour").over(Window.partitionBy("dm_passcard_key", day).orderBy("hour"))
+    until = F.coalesce(next_hour, F.date_add(day, 1).cast("timestamp"))
+    ends = latest.withColumn("until", until).filter(F.col("direction") == 1).select(
+        F.explode(F.sequence(F.col("hour") + one_hour, F.col("until"), one_hour)).alias("hour_end"))
     counts = ends.groupBy((F.col("hour_end") - one_hour).alias("hour_start")).agg(F.count("*").alias("occupants"))
     n_hours = spark.sql(
         f"SELECT CAST((unix_seconds(TIMESTAMP'{last_hour}') - unix_seconds(TIMESTAMP'{first_hour}')) / 3600 AS BIGINT) n"
