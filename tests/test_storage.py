@@ -173,18 +173,20 @@ def test_minute_counts_survive_restart_and_equal_batch(spark, data_dir, scratch)
         for f in os.listdir(f"{scratch}/p{i}"):
             if f.endswith(".parquet"):
                 os.rename(f"{scratch}/p{i}/{f}", f"{flat}/{i}-{f}")
-    out, cp = f"{scratch}/counts", f"{scratch}/cp"
+    out, passages = f"{scratch}/counts", f"{scratch}/passages"
+    os.makedirs(passages)
 
-    def run(stop_early):
-        counts = jobs.gate_minute_counts(jobs.read_event_stream(spark, flat, max_files_per_trigger=1))
-        q = (counts.writeStream.outputMode("update").foreachBatch(jobs.upsert_by_batch(out))
-             .option("checkpointLocation", cp).start())
+    def run(writer, checkpoint, stop_early):
+        q = jobs.start(writer, f"{scratch}/{checkpoint}", available_now=False)
         if not stop_early:
             q.processAllAvailable()
         q.stop()
 
-    run(stop_early=True)
-    run(stop_early=False)
+    for stop_early in (True, False, False):
+        once = jobs.gate_minute_passages(jobs.read_event_stream(spark, flat, max_files_per_trigger=1))
+        run(once.writeStream.format("parquet").option("path", passages), "cp-passages", stop_early)
+        counts = jobs.gate_minute_counts(spark, passages)
+        run(counts.writeStream.outputMode("update").foreachBatch(jobs.upsert_by_batch(out)), "cp-counts", stop_early)
     got = jobs.latest_rows(spark, out, ["dm_gate_key", "window_start"]).toPandas()
     acc = core.accepted_messages(spark, f"{data_dir}/sf0.001").filter(F.col("timestamp").isNotNull())
     want = acc.groupBy("dm_gate_key", F.date_trunc("minute", "timestamp").alias("window_start")).agg(

@@ -55,7 +55,9 @@ def stream_dedup_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_gate_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages per gate and event-time minute, counted in the stream."""
     work = scratch_dir(spark, "minute-counts")
-    out = jobs.gate_minute_counts(message_stream(spark, tables_dir))
+    once = jobs.gate_minute_passages(message_stream(spark, tables_dir))
+    jobs.start(once.writeStream.format("parquet").option("path", f"{work}/passages"), f"{work}/passages-checkpoint").awaitTermination()
+    out = jobs.gate_minute_counts(spark, f"{work}/passages")
     q = jobs.start(out.writeStream.outputMode("update").foreachBatch(jobs.upsert_by_batch(f"{work}/out")), f"{work}/checkpoint")
     q.awaitTermination()
     return jobs.latest_rows(spark, f"{work}/out", ["dm_gate_key", "window_start"])
