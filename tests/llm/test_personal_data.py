@@ -51,6 +51,15 @@ def test_terms_that_give_a_value_away(spark):
     assert texts[70] == "the same Quellimar at [email] each time"
 
 
+def test_copies_hide_no_term(spark):
+    word = lambda i: "word" + "abcdefghij"[i % 10] + "abcdefghij"[i // 10 % 10]
+    told = [f"{word(i)} write to Zorbanek at zed@mail.example or {word(i + 3)} today" for i in range(5)]
+    other = [f"{word(i)} write to {word(i + 1)} at {word(i + 2)} or not today" for i in range(90)]
+    docs = spark.createDataFrame([(t,) for t in told + told[:1] * 300 + other], "text string")
+    texts = [r["text"] for r in personal_data.remove(docs).collect()]
+    assert len(texts) == 395 and not any("Zorbanek" in t for t in texts)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a@b.c"), (1, None), (1, None), (2, ""), (3, "+1 788 555 2942, 1.1.1.1.")],
                                  "doc_id long, text string").selectExpr("*", "1 as spans", "2 as terms")

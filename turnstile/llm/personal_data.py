@@ -93,34 +93,40 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length"))
 
 
+def _terms(text: Column) -> Column:
+    """The different words of a lower-cased text, in order."""
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))
+
+
 def revealing_terms(docs: DataFrame, text_col: str = "text", disclosure: float = 0.95, support: int = 5,
                     near_chars: int = 60) -> DataFrame:
     """``(key, terms)``: the terms to remove from a text, for texts that have any.
 
     A term counts as occurring with a value when it stands within ``near_chars``
-    characters of it.  ``support`` is the least number of different
-    surroundings that must show both, so copies of one text prove nothing.
+    characters of it.  All counts are of different texts, so copies of a text
+    change nothing.  ``support`` is the least number of texts that must show both.
     """
-    docs = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
-    spans = docs.select("text", F.explode(pattern_spans(F.col("text"))).alias("span"))
+    text, span = F.col(text_col), F.col("span")
     before = F.expr(f"substring(text, greatest(1, span.start - {near_chars} + 1), least(span.start, {near_chars}))")
     after = F.expr(f"substring(text, span.end + 1, {near_chars})")
     # words cut by the edge of the surroundings do not count
     near = F.lower(F.concat_ws(" ", F.regexp_replace(before, r"^\S*", ""), F.regexp_replace(after, r"\S*$", "")))
-    held = stored(spans.select(_text_key(F.col("text")).alias("key"), F.lower("span.value").alias("value"),
-                               F.array_sort(F.array_distinct(F.regexp_extract_all(near, F.lit(WORD), F.lit(0)))).alias("near"))
-                  .distinct(), "surroundings")
-
-    around = held.select("value", "near").distinct()
-    values = around.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= support)
-    pairs = (around.select("value", F.explode("near").alias("term")).groupBy("value", "term").agg(F.count("*").alias("n_both"))
-             .where(F.col("n_both") >= support).join(values, "value"))
-    counts = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-              .groupBy("term").agg(F.count("*").alias("n_term")))
-    total = F.lit(float(docs.count()))
+    docs = docs.where(text.isNotNull()).select(text.alias("text"), _text_key(text).alias("key"))
+    held = stored(docs.select("key", "text", F.explode(pattern_spans(F.col("text"))).alias("span"))
+                  .select("key", F.lower(span["value"]).alias("value"), _terms(near).alias("near")).distinct(), "surroundings")
+    texts = stored(docs.select("key", _terms(F.lower("text")).alias("terms")).dropDuplicates(["key"]), "text-terms")
+
+    holds = held.select("key", "value").distinct()
+    values = holds.groupBy("value").agg(F.count("*").alias("n_value"))
+    pairs = (held.select("key", "value", F.explode("near").alias("term")).distinct()
+             .groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support).join(values, "value"))
+    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    total = F.lit(float(texts.count()))
     told = F.log(total * F.col("n_both") / (F.col("n_value") * F.col("n_term"))) / F.log(total / F.col("n_value"))
     telling = pairs.join(counts, "term").where((total > F.col("n_value")) & (told >= disclosure)).select("value", "term")
-    return held.select("key", "value").distinct().join(telling, "value").groupBy("key").agg(
+    # a telling term is in few texts without its value, so starting from its texts keeps this join small
+    found = texts.join(holds.select("key").distinct(), "key", "left_semi").select("key", F.explode("terms").alias("term"))
+    return found.join(telling, "term").join(holds, ["key", "value"], "left_semi").groupBy("key").agg(
         F.array_sort(F.collect_set("term")).alias("terms"))
 
 
