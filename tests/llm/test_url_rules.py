@@ -36,6 +36,15 @@ def test_mined_rules_judge_the_rest(spark):
     assert sorted(found) == [("/casino/win/1", "block", ["path:casino"]), ("/news/2", "allow", ["path:news"]), ("/other", "allow", None)]
 
 
+def test_given_rules_do_not_spread_by_their_own_tokens(spark):
+    rules = [url_rules.Rule("block", "bad.com", "/en/"), url_rules.Rule("block", "net", "/fr"), url_rules.Rule("allow", "com", "/")]
+    urls = ([f"http://bad.com/en/{i}" for i in range(30)] + [f"http://x.net/french/{i}" for i in range(30)]
+            + [f"http://good.com/de/{i}" for i in range(30)] + ["http://new.org/en/1", "http://new.net/de/2", "http://new.org/french/3"])
+    pages = spark.createDataFrame([(None, u) for u in urls], "page_id long, url string")
+    found = {r["host"] + r["path"]: r["verdict"] for r in url_rules.judge(pages, rules).where("host like 'new.%'").collect()}
+    assert found == {"new.org/en/1": "allow", "new.net/de/2": "allow", "new.org/french/3": "allow"}
+
+
 def test_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://x.org/a")], "page_id long, url string")
     assert url_rules.judge(pages.where("false"), URL_RULES).count() == 0

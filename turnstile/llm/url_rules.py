@@ -3,12 +3,14 @@
 Given rules name a host, with its subdomains, and the start of a path.  The
 URLs they judge serve as labels: FP-growth mines which combinations of URL
 tokens go with a verdict, and combinations with enough support and confidence
-become rules of their own.  An index from tokens to rules finds those that
+become rules of their own.  Tokens that the given rules name are left out: they
+go with a verdict by definition, which says nothing about other hosts.  An index from tokens to rules finds those that
 fit a URL that no given rule judges.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -48,6 +50,21 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
         parts("host:", host, r"\."), parts("path:", path, r"[/.]"), parts("query:", names, "&"))))
 
 
+def unnamed(tokens: Column, rules: list[Rule]) -> Column:
+    """``tokens`` without those that stem from the host or path of a rule."""
+    steps = [re.split(r"[/.]", r.path) for r in rules]
+    named = {f"host:{label}" for r in rules for label in r.host.split(".")} | {f"path:{s}" for own in steps for s in own[:-1]}
+    begun = sorted({f"path:{own[-1]}" for own in steps if own[-1]})  # a path may end inside a step
+
+    def other(token: Column) -> Column:
+        fits = token.isin(sorted(named))
+        for start in begun:
+            fits = fits | token.startswith(start)
+        return ~fits
+
+    return F.filter(tokens, other)
+
+
 def mine(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Rules ``(rule_no, verdict, tokens, confidence, support)`` from ``(tokens,
     verdict)``, the surest first.  Their number is bounded by the support: at
@@ -83,7 +100,8 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
             .select("id", "host", "path", "url_tokens", F.col("fits.col1").alias("rule"), F.col("fits.col2").alias("given")))
     rows = stored(rows, "urls")
 
-    labelled = rows.where("given is not null").select(F.col("url_tokens").alias("tokens"), F.col("given").alias("verdict"))
+    labelled = rows.where("given is not null").select(unnamed(F.col("url_tokens"), rules).alias("tokens"),
+                                                        F.col("given").alias("verdict"))
     mined = stored(mine(labelled, min_support, min_confidence), "url-rules")
     index = mined.select("rule_no", F.size("tokens").alias("needs"), F.explode("tokens").alias("token"))
     unjudged = rows.where("given is null").select("url_tokens").distinct()
