@@ -35,6 +35,16 @@ def test_blocks_miss_no_item_above_the_threshold():
     assert found == want and want
 
 
+def test_one_changed_word_hides_no_item(spark):
+    question = "which of the many rivers in the far north runs through the old town before it meets the cold sea".split()
+    answer = "the long green river".split()
+    items = spark.createDataFrame([(1, " ".join(question), " ".join(answer))], "item_id long, question string, answer string")
+    whole = question + answer
+    docs = spark.createDataFrame([(i, " ".join(["so", *whole[:i], "other", *whole[i + 1:], "then"])) for i in (0, 1, 20, 21, 22, 23)]
+                                 + [(99, " ".join(question))], "doc_id long, text string")
+    assert sorted(r["id"] for r in leaks.find_leaks(docs, items).collect()) == [0, 1, 20, 21, 22, 23]
+
+
 def test_odd_rows(spark):
     question, answer = "which river runs through the old town of the north", "it is the long green river"
     items = spark.createDataFrame([(1, question, answer), (2, None, None), (3, "", "a lone answer of six words"), (1, question, answer)],

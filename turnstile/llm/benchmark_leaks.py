@@ -6,8 +6,8 @@ a query.  An item's weights are divided by its score for its own text, so one
 threshold suits items of any length.  As in block-max WAND, items lie in blocks
 with the largest weight of each term, and a block is opened only where the
 maxima of a passage's terms reach the threshold.  No item above the threshold
-is missed.  What the index returns counts only if the passage repeats both
-the item's question and its answer.
+is missed.  What the index returns counts only if the passage repeats most runs
+of words of the whole item, and words of both its question and its answer.
 """
 
 from __future__ import annotations
@@ -114,7 +114,8 @@ class ItemIndex:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               threshold: float = 0.6, shingle_words: int = 5, min_overlap: float = 0.8) -> DataFrame:
+               threshold: float = 0.6, shingle_words: int = 5, min_overlap: float = 0.8,
+               min_words: float = 0.5) -> DataFrame:
     """``(id, item_id, score, question_overlap, answer_overlap)`` for every row of
     ``docs`` that repeats a test item, once for each item.
 
@@ -122,7 +123,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     text may be null or empty, and an item without words matches nothing.  The
     items are indexed in parts of about ``INDEX_ITEMS``, so their number is free.
     Words are lower-cased; punctuation does not count.  ``score`` is the share
-    of the item's own BM25 score that its best passage reaches.  Null and empty
+    of the item's own BM25 score that its best passage reaches.  The passage has at
+    least ``min_overlap`` of the whole item's shingles, and ``min_words`` of the
+    single words of question and answer each; the overlaps are these shares of
+    words.  So one changed word in a short answer hides no item.  Null and empty
     texts hold no item.  Repeated rows come back each; other columns of either
     table are ignored.
     """
@@ -135,7 +139,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         own = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == part)
         index = ItemIndex([Item(r["item_id"], words((r["question"] or "").lower()), words((r["answer"] or "").lower()))
                            for r in own.select("item_id", "question", "answer").distinct().collect()])
-        found = found.union(rows.mapInArrow(_finder(index, threshold, shingle_words, min_overlap), schema))
+        found = found.union(rows.mapInArrow(_finder(index, threshold, shingle_words, min_overlap, min_words), schema))
     return found
 
 
@@ -150,13 +154,16 @@ def remove_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     return docs.alias("d").join(leaks.alias("l"), same, "left_anti")
 
 
-def _finder(index: ItemIndex, threshold: float, size: int, least: float):
+def _finder(index: ItemIndex, threshold: float, size: int, least: float, least_words: float):
     def leaks(texts: list[list[str]]) -> Iterator[tuple]:
         best: dict[tuple[int, int], tuple] = {}
         for text, item, score, start, end in index.search(texts, threshold):
             passage = texts[text][start:end]
-            question, answer = (overlap(p, passage, size) for p in index.items[item][1:])
-            if question >= least and answer >= least:
+            _, *parts = index.items[item]
+            if overlap(sum(parts, []), passage, size) < least:
+                continue
+            question, answer = (overlap(p, passage, 1) for p in parts)
+            if question >= least_words and answer >= least_words:
                 best[text, item] = max(best.get((text, item), ()), (score, question, answer))
         return ((text, index.items[item].id, *found) for (text, item), found in best.items())
 
