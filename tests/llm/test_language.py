@@ -45,6 +45,13 @@ def test_held_out_accuracy(spark, data_dir):
     assert right > 0.98
 
 
+def test_texts_stay_when_no_row_has_a_language(spark):
+    rows = [(1, "clean text"), (2, "\u4e2d"), (3, None), (4, ""), (5, "12 -- 3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(docs, language.samples(docs)).collect()
+    assert sorted(tuple(r) for r in kept) == [(1, "clean text", None), (2, "\u4e2d", None)]
+
+
 def test_odd_rows(spark):
     samples = {"xx": "the cat sat on the mat", "yy": "el gato en la casa"}
     rows = [(1, None), (2, ""), (3, "123 -- \U0001f600"), (None, "The CAT"), (4, "gato"), (4, "gato"), (5, "\u4e2d\u6587" * 9000)]

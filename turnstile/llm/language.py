@@ -199,7 +199,10 @@ def identify(docs: DataFrame, texts: dict[str, str], id_col: str = "doc_id", tex
 
 def keep_identified(docs: DataFrame, texts: dict[str, str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` without texts whose language is undetermined; a missing language
-    is filled in."""
+    is filled in.  Without samples no language can be told: then only texts that
+    are null or have no letter go, and the others keep the language they have."""
+    if not texts:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     others = F.struct(*(F.col(c) for c in docs.columns if c != text_col))
     rows = docs.where(F.col(text_col).isNotNull()).select(others.alias("id"), F.col(text_col).alias("text"))
     found = _identified(rows, texts, keep_text=True).where(F.col("lang_pred") != UNDETERMINED)
