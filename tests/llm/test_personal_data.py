@@ -36,7 +36,9 @@ def test_spans_match_plain_patterns(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
     found = personal_data.annotate(docs).select("row.doc_id", F.expr("transform(spans, s -> struct(s.kind, s.start, s.end))").alias("s"))
     for row in found.collect():
-        assert [tuple(s) for s in row["s"]] == slow_spans(texts[row["doc_id"]]), texts[row["doc_id"]][:200]
+        values = [tuple(s) for s in row["s"] if s["kind"] != "term"]
+        assert values == slow_spans(texts[row["doc_id"]]), texts[row["doc_id"]][:200]
+        assert not any(s["start"] < b and a < s["end"] for s in row["s"] if s["kind"] == "term" for _, a, b in values)
 
 
 def test_terms_that_give_a_value_away(spark):
@@ -45,10 +47,11 @@ def test_terms_that_give_a_value_away(spark):
     other = [f"{word(i)} write to {word(i + 1)} at {word(i + 2)} or not today" for i in range(60)]
     copies = ["the same Quellimar at copy@mail.example each time"] * 50
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(told + other + copies)], "doc_id long, text string, key string")
-    texts = {r["doc_id"]: r["text"] for r in personal_data.remove(docs).collect()}
-    assert texts[0] == "wordaa write to [...] at [email] or wordda today"
-    assert all(texts[8 + i] == t for i, t in enumerate(other))
-    assert texts[70] == "the same Quellimar at [email] each time"
+    for support, copy in ((1, "[...] [...] [...] at [email] [...] [...]"), (2, "the same Quellimar at [email] each time")):
+        texts = {r["doc_id"]: r["text"] for r in personal_data.remove(docs, support=support).collect()}
+        assert texts[0] == "wordaa write to [...] at [email] or wordda today"
+        assert all(texts[8 + i] == t for i, t in enumerate(other))
+        assert texts[70] == copy
 
 
 def test_copies_hide_no_term(spark):
@@ -60,6 +63,17 @@ def test_copies_hide_no_term(spark):
     assert len(texts) == 395 and not any("Zorbanek" in t for t in texts)
 
 
+def test_terms_of_values_that_occur_once(spark):
+    other = [f"please write to us at the old office {'abcdefgh'[i % 8] * 3} or call today" for i in range(40)]
+    far = "Farrowmere " + "or call us today at the office " * 3
+    rare = ["Zorbanek or call zed@mail.example today", "write to ann@mail.example or Quellimar", far + "ted@mail.example"]
+    docs = spark.createDataFrame([(t,) for t in other * 2 + rare + rare[:1] * 9], "text string")
+    texts = [r["text"] for r in personal_data.remove(docs).collect()]
+    assert texts.count("[...] or call [email] today") == 10
+    assert "write to [email] or [...]" in texts and far + "[email]" in texts
+    assert sum(t in other for t in texts) == 80
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a@b.c"), (1, None), (1, None), (2, ""), (3, "+1 788 555 2942, 1.1.1.1.")],
                                  "doc_id long, text string").selectExpr("*", "1 as spans", "2 as terms")

@@ -98,19 +98,23 @@ def _terms(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))
 
 
-def revealing_terms(docs: DataFrame, text_col: str = "text", disclosure: float = 0.95, support: int = 5,
+def revealing_terms(docs: DataFrame, text_col: str = "text", disclosure: float = 0.95, support: int = 1,
                     near_chars: int = 60) -> DataFrame:
     """``(key, terms)``: the terms to remove from a text, for texts that have any.
 
     A term counts as occurring with a value when it stands within ``near_chars``
     characters of it.  All counts are of different texts, so copies of a text
-    change nothing.  ``support`` is the least number of texts that must show both.
+    change nothing.  ``support`` is the least number of texts that must show both;
+    with 1, values that occur only once are judged as well.
     """
     text, span = F.col(text_col), F.col("span")
-    before = F.expr(f"substring(text, greatest(1, span.start - {near_chars} + 1), least(span.start, {near_chars}))")
-    after = F.expr(f"substring(text, span.end + 1, {near_chars})")
-    # words cut by the edge of the surroundings do not count
-    near = F.lower(F.concat_ws(" ", F.regexp_replace(before, r"^\S*", ""), F.regexp_replace(after, r"\S*$", "")))
+    # one character more on each side shows whether the edge cuts a word, which then does not count
+    before = F.expr(f"substring(text, greatest(1, span.start - {near_chars}), least(span.start, {near_chars} + 1))")
+    after = F.expr(f"substring(text, span.end + 1, {near_chars} + 1)")
+    letters = r"[\p{L}\p{M}\p{N}]+"
+    near = F.lower(F.concat_ws(
+        " ", F.when(span["start"] > near_chars, F.regexp_replace(before, f"^{letters}", "")).otherwise(before),
+        F.when(F.length(after) > near_chars, F.regexp_replace(after, f"{letters}$", "")).otherwise(after)))
     docs = docs.where(text.isNotNull()).select(text.alias("text"), _text_key(text).alias("key"))
     held = stored(docs.select("key", "text", F.explode(pattern_spans(F.col("text"))).alias("span"))
                   .select("key", F.lower(span["value"]).alias("value"), _terms(near).alias("near")).distinct(), "surroundings")
@@ -141,9 +145,14 @@ def annotate(docs: DataFrame, text_col: str = "text", **limits) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
     joined = rows.withColumn("key", _text_key(F.col("text"))).join(terms, "key", "left")
-    by_term = F.when(F.col("terms").isNotNull(), matches(F.col("text"), pattern, "term"))
-    found = F.concat(pattern_spans(F.col("text")), F.coalesce(by_term, F.array().cast(f"array<{_SPAN}>")))
-    return joined.select("row", F.array_sort(found).alias("spans"))
+
+    def with_terms(values: Column) -> Column:
+        # a term inside a value goes with it
+        apart = F.filter(matches(F.col("text"), pattern, "term"), lambda t: ~F.exists(
+            values, lambda v: (v["start"] < t["end"]) & (t["start"] < v["end"])))
+        return F.when(F.col("terms").isNotNull(), F.array_sort(F.concat(values, apart))).otherwise(values)
+
+    return joined.select("row", _bind(pattern_spans(F.col("text")), with_terms).alias("spans"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:
