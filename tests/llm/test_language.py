@@ -52,6 +52,12 @@ def test_texts_stay_when_no_row_has_a_language(spark):
     assert sorted(tuple(r) for r in kept) == [(1, "clean text", None), (2, "\u4e2d", None)]
 
 
+def test_copies_take_no_place_in_the_samples(spark):
+    texts = ["a text with many copies"] * 1900 + [f"text number {i}" for i in range(100)]
+    docs = spark.createDataFrame([("xx", t) for t in texts], "lang string, text string")
+    assert 25 < len(language.samples(docs)["xx"].split("\n")) < 75
+
+
 def test_odd_rows(spark):
     samples = {"xx": "the cat sat on the mat", "yy": "el gato en la casa"}
     rows = [(1, None), (2, ""), (3, "123 -- \U0001f600"), (None, "The CAT"), (4, "gato"), (4, "gato"), (5, "\u4e2d\u6587" * 9000)]

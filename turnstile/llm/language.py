@@ -40,11 +40,11 @@ _RESTART = 1 << 30
 
 def samples(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", rows: int = SAMPLE_ROWS,
             chars: int = SAMPLE_CHARS) -> dict[str, str]:
-    """Sample text by language: about ``rows`` labelled rows of each language,
-    picked by the hash of their text, with at most ``chars`` characters each."""
+    """Sample text by language: about ``rows`` different texts of each language,
+    picked by hash however many copies they have, with at most ``chars`` characters each."""
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy("lang").count()
+    counts = known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
     point = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
     picked = (known.join(F.broadcast(counts), "lang")  # one row for each language
               .where(point * F.col("count") < rows * (1 << 40))
