@@ -17,6 +17,16 @@ def test_held_out_findings(spark):
     assert judged.where("prediction = label").count() > 0.95 * len(held)
 
 
+def test_short_values_and_other_signs(spark):
+    # made-up passwords
+    secret = {1: ('the password = "Tr0ub4dor&3" was sent', "Tr0ub4dor&3"), 2: ("DB_PASSWORD=k9$Lw!2zQ4", "k9$Lw!2zQ4"),
+              3: ('{"password": "pQ7@vX2#mN9$wR4!tY6%"}', "pQ7@vX2#mN9$wR4!tY6%")}
+    plain = ["the key: to go home", "password: none", "token = getLetter()", "the secret: letter", "monkey = k9$Lw!2z"]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in secret.items()] + [(9, t) for t in plain] + [(8, ORDINARY[0])],
+                                 "doc_id long, text string").selectExpr("*", "'src' as source")
+    assert {r["id"]: r["value"] for r in secrets.find_secrets(docs).collect()} == {i: v for i, (_, v) in secret.items()}
+
+
 def test_odd_rows(spark):
     key = "9f3c1a77be02d4586a1be93c5d7720fe41ab6c08"
     rows = [(1, f'\u00e9 token = "{key}" end', None), (2, None, "a"), (3, "", "a"), (None, f"secret: {key}", "src"),

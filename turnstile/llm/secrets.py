@@ -1,7 +1,7 @@
 """Secrets in texts: candidates, and a forest that drops false findings.
 
-Every long run of key-like characters is a candidate.  Its length, how usual
-its character transitions are, how much of it dictionary words cover, the
+Every long run of key-like characters is a candidate, and so is whatever a key
+word such as ``password`` is set to.  Its length, the kinds of its characters, how usual its character transitions are, how much of it dictionary words cover, the
 path it was found under and the words before it go to a random forest, which
 is trained from labelled findings.  Checksums, names and placeholders look
 much like keys but differ in these.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from math import log2
@@ -32,6 +33,10 @@ SAMPLE_CHARS = 2000
 
 _WORDS = re.compile(r"[a-z]+")
 _KEYS = frozenset("token secret password passwd pwd key apikey credential credentials auth bearer private access".split())
+#: What a key word is set to: a quoted text, or all up to the next space or quote.
+ASSIGNED = re.compile(
+    r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:" + "|".join(sorted(_KEYS, reverse=True)) + r")[\"']?\s{0,3}(?::=|=>|[=:])\s{0,3}"
+    r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"'`<>]*[^\s\"'`<>.,;:)\]}]))")
 _DIGESTS = frozenset("commit checksum sha md5 digest etag hash revision build trace request uuid id image file".split())
 _TESTS = frozenset("test tests fixture fixtures example examples docs doc readme sample samples mock".split())
 
@@ -55,7 +60,8 @@ def labelled_findings(count: int = 600, seed: int = 7) -> list[Finding]:
     tests = ["tests/fixtures/login.json", "docs/example.md"]
     prose = lambda: " ".join(word() for _ in range(4))
     found = []
-    for _ in range(count // 6):
+    signs = "!@#$%^&*?"
+    for _ in range(count // 12):
         key = pick.choice(["token", "secret", "api_key", "password", "access key", "auth token", "TOKEN", "private_key"])
         value = pick.choice([run(hexes, pick.choice((16, 18, 24, 32, 40, 64))), run(mixed, pick.randint(20, 48)),
                              run(hexes, 40).upper()])
@@ -68,14 +74,26 @@ def labelled_findings(count: int = 600, seed: int = 7) -> list[Finding]:
                       word() for _ in range(pick.randint(4, 7))), 0),
                   Finding(pick.choice(paths), f"{key}{assign}", pick.choice(
                       ["x" * pick.randint(16, 40), "-".join(["your", word(), word(), word()]), "0" * 32, "-" * 20]), 0),
-                  Finding(pick.choice(tests), f"{key}{assign}", run(hexes, 40), 0)]
+                  Finding(pick.choice(tests), f"{key}{assign}", run(hexes, 40), 0),
+                  Finding(pick.choice(paths), f"{prose()} {key}{assign}", run(mixed, pick.randint(3, 20)) + run(signs, 1)
+                          + run(mixed, pick.randint(2, 8)) + run("0123456789", 1), 1),
+                  Finding(pick.choice(paths), f"{key}{assign}", word().title() + run("0123456789", pick.randint(2, 4))
+                          + run(signs, pick.randint(0, 2)), 1),
+                  Finding(pick.choice(paths), f"{prose()} {key}{assign}", pick.choice(
+                      [word(), word()[:3], word().title(), prose(), run("0123456789", pick.randint(1, 3)), "none", "true"]), 0),
+                  *(Finding(pick.choice(paths), f"{prose()} ", pick.choice(
+                      [f"{word()}{run('0123456789', 1)}.{word()}{word()}.com", f"{word()}{word()}.{word()}.{run('0123456789', 2)}",
+                       f"{word()}/{word()}/{word()}{run('0123456789', 2)}.txt"]), 0) for _ in range(2)),
+                  Finding(pick.choice(paths), f"{key}{assign}", pick.choice(
+                      [f"{word()}.{word()}()", f"get{word().title()}()", f"${{{word().upper()}}}", f"https://{word()}.{word()}/{word()}",
+                       "*" * pick.randint(3, 12), f"{word()}_{word()}"]), 0)]
     return found
 
 
 class Describer:
     """Turns findings into numbers, given ordinary text."""
 
-    names = ("length", "transitions", "words", "distinct", "test_path", "key_before", "digest_before")
+    names = ("length", "transitions", "words", "distinct", "digits", "kinds", "test_path", "key_before", "digest_before")
 
     def __init__(self, texts: list[str]):
         words = Counter(w for text in texts for w in _WORDS.findall(text.lower()))
@@ -93,12 +111,32 @@ class Describer:
             size = next((n for n in range(min(12, len(small) - at), 2, -1) if small[at:at + n] in self.known), 0)
             covered += size
             at += size or 1
-        near = _WORDS.findall(before.lower())[-3:]
+        near = _WORDS.findall(re.sub("([a-z])([A-Z])", r"\1 \2", before).lower())[-3:]
+        kinds = {"digit" if c.isdigit() else "sign" if not c.isalpha() else "capital" if c.isupper() else "small" for c in value}
         return [float(min(len(value), 256)), sum(steps) / max(1, len(steps)), covered / len(value), float(len(set(small))),
+                sum(c.isdigit() for c in value) / len(value), float(len(kinds)),
                 float(not _TESTS.isdisjoint(_WORDS.findall(path.lower()))), float(not _KEYS.isdisjoint(near)),
                 float(not _DIGESTS.isdisjoint(near))]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, in order."""
+    values = []
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(m.lastindex)
+        run = CANDIDATE.match(text, start, end)
+        if run and not any(c.isalnum() for c in text[run.end():end]):
+            end = run.end()  # only signs follow the run
+        values.append((start, end))
+    starts, runs = [start for start, _ in values], []
+    for m in CANDIDATE.finditer(text):
+        start, end = values[i] if (i := bisect_left(starts, m.end()) - 1) >= 0 else (0, 0)
+        # part of a value, unless that is a sentence or sets a name itself
+        if end <= m.start() or re.search(r"[\s=]", text[start:m.start()]):
+            runs.append(m.span())
+    return sorted(values + runs)
+
+
 def train(spark: SparkSession, describe: Describer, findings: list[Finding]) -> RandomForestClassificationModel:
     rows = [(describe(f.path, f.before, f.value), float(f.secret)) for f in findings]
     table = spark.createDataFrame(rows, "features array<double>, label double")
@@ -125,15 +163,15 @@ def find_secrets(docs: DataFrame, findings: list[Finding] | None = None, id_col:
     describe = Describer(ordinary_text(docs, text_col))
     model = train(docs.sparkSession, describe, labelled_findings() if findings is None else findings)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path")).where("length(text) >= 16")
+                       F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path")).where("length(text) > 0")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row, (text, path) in enumerate(zip(batch.column(1), batch.column(2))):
                 text, path = text.as_py(), path.as_py()
-                found += [(row, m.start(), m.end(), m[0], describe(path, text[max(0, m.start() - 60):m.start()], m[0]))
-                          for m in CANDIDATE.finditer(text)]
+                found += [(row, start, end, text[start:end], describe(path, text[max(0, start - 60):start], text[start:end]))
+                          for start, end in candidate_spans(text)]
             if found:
                 row, *columns = zip(*found)
                 kinds = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64()))
