@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from turnstile.llm import (
     benchmark_leaks,
+    collocations,
     language,
+    manifest,
     mixing,
     page_text,
     personal_data,
@@ -22,6 +24,7 @@ from turnstile.llm import (
     tokens,
     url_rules,
     vector_search,
+    web_archives,
 )
 from turnstile.sources.tables import read_table
 
@@ -135,3 +138,32 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select(F.col("row.doc_id").alias("doc_id"), *map(count, personal_data.KINDS[:4]), F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each page stands in web archives that were written and read back."""
+    found = web_archives.round_trip(read_table(spark, tables_dir, "pages"), "page_id", "url", "html")
+    return found.select(F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                        F.col("type").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a Merkle tree by source, and what its proof says
+    after every fifth text, by id, was changed to lower case."""
+    def leaf(text):
+        return manifest.row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    upper = "".join(map(chr, range(65, 91)))
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(
+        changed, leaf(F.translate("text", upper, upper.lower()))).alias("changed"))
+    found = manifest.manifest(docs, "doc_id", "source", "leaf")
+    folded = manifest.fold(F.coalesce("row.changed", "row.leaf"), F.col("path"))
+    return found.select("row.doc_id", "row.leaf", F.col("group_root").alias("subroot"), "root",
+                        F.sha2(manifest.path_text(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+        "verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
