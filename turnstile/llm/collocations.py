@@ -18,6 +18,7 @@ size; a false hit there costs a row in a shuffle and changes no count.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -117,14 +118,19 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return _total(texts.mapInArrow(run, "lang string, phrase string, slot long, n long"))
 
 
-def _table(rows: DataFrame) -> np.ndarray:
-    """The slots of ``rows`` as a bit table."""
+def _table(rows: DataFrame) -> bytes:
+    """The slots of ``rows`` as a bit table, compressed: with few rows it is
+    nearly empty, and every machine keeps a copy."""
     parts = (rows.groupBy(F.shiftright("slot", 15).alias("part"))
              .agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(0x7FFF))).alias("bits")))
     table = np.zeros((1 << TABLE_BITS - 15, 4096), np.uint8)
     for row in parts.toLocalIterator():
         table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.reshape(-1)
+    return zlib.compress(table, 1)
+
+
+def _unpack(table: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table), np.uint8)
 
 
 def _holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -132,7 +138,7 @@ def _holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def phrase_counts(texts: DataFrame, length: int, frequent: np.ndarray, ends: np.ndarray, shorter: np.ndarray | None) -> DataFrame:
+def phrase_counts(texts: DataFrame, length: int, frequent: bytes, ends: bytes, shorter: bytes | None) -> DataFrame:
     """``(lang, phrase, slot, n)`` of phrases of ``length`` frequent words that
     start or end with an open one.
 
@@ -143,7 +149,7 @@ def phrase_counts(texts: DataFrame, length: int, frequent: np.ndarray, ends: np.
     tables = texts.sparkSession.sparkContext.broadcast((frequent, ends, shorter))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, ends, shorter = tables.value
+        frequent, ends, shorter = (table and _unpack(table) for table in tables.value)
         for lang, words in _by_language(batches):
             names = list(dict.fromkeys(words))
             number = dict(zip(names, range(len(names))))
