@@ -292,6 +292,13 @@ def log_touched_days(facts: DataFrame, root: str, run_id: str, days: list[int] |
     return seq
 
 
+def log_days(spark: SparkSession, root: str, run_id: str, days: list[int]) -> None:
+    """Tell the marts that a load changes ``days``, where its rows a day are not
+    counted.  Call it before the facts show, as above."""
+    seq = _next_seq(spark, root)
+    wh.append(spark.createDataFrame([(run_id, seq, day, None) for day in days], LOG_SCHEMA), root, "target", "fact_load_log")
+
+
 def load_fact(spark: SparkSession, root: str, run_id: str, lookback_hours: int | None = 24,
               days: list[int] | None = None) -> dict:
     """Move landed passages into the fact and error tables.

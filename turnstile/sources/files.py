@@ -66,5 +66,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """All files below ``path``, relative to it."""
+    fs, p, _ = _fs(spark, path)
+    root = str(fs.getFileStatus(p).getPath())
+    found, names = fs.listFiles(p, True), []
+    while found.hasNext():
+        names.append(str(found.next().getPath())[len(root) + 1:])
+    return sorted(names)
+
+
 def has_success_marker(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
