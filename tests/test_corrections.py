@@ -63,11 +63,17 @@ def test_repeated_corrections_change_nothing(spark, data_dir, scratch):
     assert mart.agg(F.sum("throughput")).first()[0] == warehouse.read_table(spark, scratch, "target", "fk_passage").count()
 
     first = corrections.erase_departed(spark, scratch, "2026-03-31").toPandas()
+    left = first[first["erased"]]["person_key"].unique().tolist()
+    line = [("person", "persons/persons_1.csv", "overruled", [left[0], "1", "1", "Ada", "Made Up"])]  # invented for the test
+    wh.replace_run(spark.createDataFrame(line, "entity string, file_name string, reason string, cells array<string>"),
+                   scratch, "landing", "set_aside_lines", "run-9")
     again = corrections.erase_departed(spark, scratch, "2026-03-31").toPandas()
     assert first["erased"].any() and diff(first, again, list(first.columns)) is None
-    left = first[first["erased"]]["person_key"].unique().tolist()
     for path in wh.finished_versions(spark, wh.table_path(scratch, "target", "dm_person")):
         assert spark.read.parquet(path).where(F.col("person_key").isin(left) & F.col("phone").isNotNull()).count() == 0
     lines = wh.read(spark, scratch, "landing", "dm_person_lines")
     assert lines.where(F.col("id").isin(left) & F.coalesce("name", "surname", "phone", "salary").isNotNull()).count() == 0
+    aside = wh.read(spark, scratch, "landing", "set_aside_lines").where("entity = 'person'")
+    assert aside.where(F.col("cells")[0].isin(left)).count() and aside.where(
+        F.col("cells")[0].isin(left) & F.exists(F.slice("cells", 2, 99), lambda cell: cell.isNotNull())).count() == 0
     assert lines.count() == core.snapshot_lines(spark, tables_dir, "person").count()

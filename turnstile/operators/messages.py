@@ -13,9 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.timekeys import parse_event_time
+from turnstile.operators import avro_contract
 
 INT_FIELDS = ("dm_gate_key", "dm_passcard_key", "dm_status_id", "dm_direction_id")
 CONTRACT_FIELDS = ("id",) + INT_FIELDS + ("timestamp",)
+#: The contract of the message topic.
+PASSAGE_SCHEMA = """
+{"type": "record", "name": "Passage", "fields": [
+  {"name": "id", "type": "string"},
+  {"name": "dm_gate_key", "type": "int"},
+  {"name": "dm_passcard_key", "type": "int"},
+  {"name": "dm_status_id", "type": "int"},
+  {"name": "dm_direction_id", "type": "int"},
+  {"name": "timestamp", "type": "string"}]}
+"""
 INT32_MIN, INT32_MAX = -2147483648, 2147483647
 
 PASSAGE_COLUMNS = ("id", "dm_gate_key", "dm_passcard_key", "dm_status_id", "dm_direction_id", "timestamp")
@@ -30,8 +41,8 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _with_fields(raw: DataFrame, keep: list[str]) -> DataFrame:
-    """Parses each body once and stages every contract field as a column.
+def _with_fields(raw: DataFrame, keep: list[str], fields=CONTRACT_FIELDS) -> DataFrame:
+    """Parses each body once and stages each of ``fields`` as a column.
 
     The parse and each field lookup are separate projections so that Spark
     evaluates them once per row instead of once per use.  A body is an object
@@ -50,10 +61,10 @@ def _with_fields(raw: DataFrame, keep: list[str]) -> DataFrame:
     staged = parsed.select(
         *keep, (F.col("_v").isNotNull() & F.variant_get(F.col("_v"), "$[1]", "variant").isNull()
                 & F.coalesce(F.col("_brace"), F.lit(False))).alias("is_object"),
-        *[_field(F.col("_v"), n).alias(f"_f_{n}") for n in CONTRACT_FIELDS])
+        *[_field(F.col("_v"), n).alias(f"_f_{n}") for n in fields])
     return staged.select(*keep, "is_object",
-                         *[F.col(f"_f_{n}") for n in CONTRACT_FIELDS],
-                         *[_kind(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in CONTRACT_FIELDS])
+                         *[F.col(f"_f_{n}") for n in fields],
+                         *[_kind(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in fields])
 
 
 def _int_value(name: str, mistyped: bool = False) -> tuple[Column, Column]:
@@ -95,26 +106,23 @@ def parse_messages(raw: DataFrame, mistyped: bool = False) -> DataFrame:
     return sealed.withColumn("timestamp", parse_event_time(F.col("timestamp_text")))
 
 
-def _violation() -> Column:
-    expr = F.when(~F.col("is_object"), F.lit("not_object"))
-    for name in CONTRACT_FIELDS:
-        missing = F.col(f"_f_{name}").isNull() | (F.col(f"_k_{name}") == "VOID")
-        if name in INT_FIELDS:
-            wrong = ~F.coalesce(_int_value(name)[1], F.lit(False))
-        else:
-            wrong = F.col(f"_k_{name}") != "STRING"
-        expr = expr.when(missing, F.lit(f"missing:{name}")).when(wrong, F.lit(f"type:{name}"))
-    return expr
-
-
-def check_contract(raw: DataFrame) -> DataFrame:
-    """One row per message: does it conform to the six-field contract, and
-    if not, its first breach: ``not_object``, then per field in contract
-    order ``missing:<f>`` (absent or null) or ``type:<f>`` (another type, or
-    an integer beyond 32 bits)."""
-    s = _with_fields(raw, ["message_id", "publish_time"])
-    return s.select("message_id", "publish_time", _violation().alias("violation")).select(
-        "message_id", "publish_time", F.col("violation").isNull().alias("conforms"), "violation")
+def violations(raw: DataFrame, keep: list[str], **schemas: str) -> DataFrame:
+    """``keep`` and, for each Avro schema text in ``schemas``, a column of that
+    name with the message's first breach of it, null if it conforms."""
+    names = dict.fromkeys(name for schema in schemas.values() for name in avro_contract.fields(schema))
+    staged = _with_fields(raw, keep, list(names))
+    return staged.select(*keep, *(
+        avro_contract.violation(schema, F.col("is_object"), lambda n: F.col(f"_f_{n}"), lambda n: F.col(f"_k_{n}")).alias(column)
+        for column, schema in schemas.items()))
+
+
+def check_contract(raw: DataFrame, schema: str = PASSAGE_SCHEMA) -> DataFrame:
+    """One row per message: does it conform to the Avro ``schema``, and if not,
+    its first breach: ``not_object``, then per field in the schema's order
+    ``missing:<f>`` (absent or null) or ``type:<f>`` (another type, or an
+    integer beyond its bits)."""
+    found = violations(raw, ["message_id", "publish_time"], violation=schema)
+    return found.select("message_id", "publish_time", F.col("violation").isNull().alias("conforms"), "violation")
 
 
 def reject_reason(parsed: DataFrame) -> Column:

@@ -241,9 +241,9 @@ def departed(persons: DataFrame, until: str) -> DataFrame:
         F.col("person_key").alias("_left")).distinct()
 
 
-def _erased(rows: DataFrame, key: str, left: DataFrame, changes: dict[str, Column]) -> DataFrame:
+def _erased(rows: DataFrame, key: str | Column, left: DataFrame, changes: dict[str, Column]) -> DataFrame:
     """``rows`` with ``changes`` made where ``key`` is one of ``left``, and a flag."""
-    marked = rows.join(left.withColumn("erased", F.lit(True)), F.col(key) == F.col("_left"), "left").drop("_left").withColumn(
+    marked = rows.join(left.withColumn("erased", F.lit(True)), (F.col(key) if isinstance(key, str) else key) == F.col("_left"), "left").drop("_left").withColumn(
         "erased", F.coalesce("erased", F.lit(False)))
     return marked.withColumns({c: F.when(F.col("erased"), new).otherwise(F.col(c)) for c, new in changes.items()})
 
@@ -270,12 +270,17 @@ def erase_departed(spark: SparkSession, root: str, until: str) -> DataFrame:
     older = wh.finished_versions(spark, wh.table_path(root, "target", "dm_person"))
     current = wh.write_versioned(_erased(persons, "person_key", left, in_dimension).drop("erased"), root, "target", "dm_person")
     stored = [(path, "person_key", in_dimension, []) for path in older]
+    # a line that was set aside has its key first among its cells
+    set_aside = {"cells": F.transform("cells", lambda cell, i: F.when(i == 0, cell))}
     stored += [(wh.table_path(root, "landing", "dm_person_lines"), "id", nothing, ["run_id"]),
+               (wh.table_path(root, "landing", "set_aside_lines"), F.when(F.col("entity") == "person", F.col("cells")[0]), set_aside, ["run_id"]),
                (wh.table_path(root, "staging", "dm_person"), "person_key", in_staging, [])]
     for path, key, changes, parts in stored:
-        # a table cannot be overwritten while it is read
+        # A table cannot be overwritten while it is read.  The dynamic mode writes all new files before it swaps them in.
         wh.overwrite(_erased(spark.read.parquet(path), key, left, changes).drop("erased"), root, "staging", "erased_rows")
-        wh.read(spark, root, "staging", "erased_rows").write.mode("overwrite").partitionBy(*parts).parquet(path)
+        wh.read(spark, root, "staging", "erased_rows").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic" if parts else "static").partitionBy(*parts).parquet(path)
+    wh.overwrite(spark.createDataFrame([], "person_key string"), root, "staging", "erased_rows")
     return _erased(spark.read.parquet(current), "person_key", left, {})
 
 

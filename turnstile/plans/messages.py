@@ -115,3 +115,24 @@ def approx_publish_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
         F.count("*").alias("passages"), q.alias("q")).select(
         "event_date", "passages", F.col("q")[0].cast("double").alias("p50"),
         F.col("q")[1].cast("double").alias("p90"), F.col("q")[2].cast("double").alias("p99"))
+
+
+#: The next version of the message contract, as it is to be published.
+NEXT_SCHEMA = """
+{"type": "record", "name": "Passage", "fields": [
+  {"name": "id", "type": "string"},
+  {"name": "dm_gate_key", "type": "int"},
+  {"name": "dm_passcard_key", "type": "long"},
+  {"name": "dm_status_id", "type": "int"},
+  {"name": "dm_direction_id", "type": ["null", "int"]},
+  {"name": "timestamp", "type": "string"},
+  {"name": "dm_time_id", "type": ["null", "int"]}]}
+"""
+
+
+def preview_schema_change(spark: SparkSession, tables_dir: str, present: str = msg.PASSAGE_SCHEMA,
+                          proposed: str = NEXT_SCHEMA) -> DataFrame:
+    """Recorded messages that the ``proposed`` schema treats differently from the
+    ``present`` one, each once, with the first breach of either."""
+    found = msg.violations(tables.messages(spark, tables_dir), ["message_id"], present_violation=present, proposed_violation=proposed)
+    return found.where(~F.col("present_violation").eqNullSafe(F.col("proposed_violation"))).dropDuplicates(["message_id"])

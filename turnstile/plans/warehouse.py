@@ -171,15 +171,14 @@ def load_entity(spark: SparkSession, root: str, entity: str, lines: DataFrame, r
     version.  Lines that the load sets aside are kept with the reason in
     ``landing/set_aside_lines``."""
     lines_read = enforce_required(lines, entity)
-    landed = lines.drop(csv.MALFORMED).withColumn("run_id", F.lit(run_id))
-    wh.append(landed, root, "landing", f"{ENTITY_TABLE[entity]}_lines", "run_id")
+    wh.replace_run(lines.drop(csv.MALFORMED), root, "landing", f"{ENTITY_TABLE[entity]}_lines", run_id)
     run = wh.read(spark, root, "landing", f"{ENTITY_TABLE[entity]}_lines").filter(F.col("run_id") == run_id).drop("run_id")
     spec, known = dims.SPECS[entity], None
     if entity == "passcard":
         persons = wh.read_versioned(spark, root, "target", "dm_person")
         known = (persons.select(F.col("person_key").alias("person_id")).distinct() if persons is not None
                  else spark.createDataFrame([], "person_id string"))
-    wh.append(set_aside(run, spec, known).withColumn("run_id", F.lit(run_id)), root, "landing", "set_aside_lines", "run_id")
+    wh.replace_run(set_aside(run, spec, known), root, "landing", "set_aside_lines", f"{run_id}/{entity}")
     if known is not None:
         run = run.join(known, "person_id", "left_semi")
     staged = scd.stage_lines(run, spec)

@@ -15,6 +15,7 @@ marts are partitioned by ``dm_date_id`` so reloads rewrite whole days only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.sources import files
 
@@ -51,6 +52,13 @@ def append(df: DataFrame, root: str, layer: str, name: str, partition_by: str |
     w.parquet(table_path(root, layer, name))
 
 
+def replace_run(df: DataFrame, root: str, layer: str, name: str, run_id: str) -> None:
+    """Store ``df`` as the rows of one run, in place of any that a stopped attempt
+    of this run left."""
+    rows = df.withColumn("run_id", F.lit(run_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(table_path(root, layer, name))
+
+
 def overwrite_days(df: DataFrame, root: str, layer: str, name: str, days: list[int | None],
                    partition_by: str = "dm_date_id") -> None:
     """Replace exactly the partitions of ``days`` (None: rows without a day).  A
