@@ -1,8 +1,10 @@
 """Personal data, against regular expressions in Python.  All addresses,
 numbers and names are made up for the tests."""
 
+import math
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -68,12 +70,62 @@ def test_terms_of_values_that_occur_once(spark):
     far = "Farrowmere " + "or call us today at the office " * 3
     rare = ["Zorbanek or call zed@mail.example today", "write to ann@mail.example or Quellimar", far + "ted@mail.example"]
     docs = spark.createDataFrame([(t,) for t in other * 2 + rare + rare[:1] * 9], "text string")
-    texts = [r["text"] for r in personal_data.remove(docs).collect()]
+    texts = [r["text"] for r in personal_data.remove(docs, support=1).collect()]
     assert texts.count("[...] or call [email] today") == 10
     assert "write to [email] or [...]" in texts and far + "[email]" in texts
     assert sum(t in other for t in texts) == 80
 
 
+def slow_terms(texts, near_chars=60, disclosure=0.95, support=2):
+    """The terms to remove from each text, from counting everything."""
+    texts, word = sorted(set(texts)), r"[^\W\d_]\w{2,}"
+    words = {t: set(re.findall(word, t.lower())) for t in texts}
+    near = {}
+    for text in texts:
+        for _, start, end in slow_spans(text):
+            left, right = text[:start], text[end:]
+            left = re.sub(r"^\w+", "", left[-near_chars - 1:]) if start > near_chars else left
+            right = re.sub(r"\w+$", "", right[:near_chars + 1]) if len(right) > near_chars else right
+            near.setdefault(text[start:end].lower(), {}).setdefault(text, set()).update(re.findall(word, f"{left} {right}".lower()))
+    out = {}
+    for value, by_text in near.items():
+        for term in set().union(*by_text.values()):
+            both, all_texts = sum(term in found for found in by_text.values()), sum(term in w for w in words.values())
+            if both >= support and len(texts) > len(by_text) and math.log(len(texts) * both / (len(by_text) * all_texts)) >= (
+                    disclosure * math.log(len(texts) / len(by_text))):
+                for text in by_text:
+                    out.setdefault(text, set()).add(term)
+    return {text: sorted(terms) for text, terms in out.items()}
+
+
+def test_disclosure_matches_counting_everything(spark):
+    pick = random.Random(6)
+    names, values = [f"name{c}{d}" for c in "abcdef" for d in "abcd"], [f"{c}@mail.example" for c in "abcdefgh"] + ["10.0.0.7"]
+    plain = [f"word{c}{d}" for c in "abcdefghij" for d in "abcdefghij"]
+    texts = []
+    for i in range(300):
+        words = pick.choices(plain, k=pick.randint(3, 40)) + [f"rare{''.join(pick.choices('xyzuvw', k=6))}"]
+        if i % 3 == 0:
+            place, who = pick.randint(0, len(words)), pick.randrange(len(values))
+            words[place:place] = [names[who] if pick.random() < 0.9 else pick.choice(names), values[who]]
+        texts += [" ".join(words)] * pick.choice([1, 1, 1, 4])
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = personal_data.revealing_terms(docs).join(docs.distinct().withColumn("key", personal_data._text_key(F.col("text"))), "key")
+    want = slow_terms(texts)
+    assert {r["text"]: r["terms"] for r in found.collect()} == want and want
+    assert not any(term.startswith("rare") for terms in want.values() for term in terms)
+
+
+def test_many_values_in_one_text_take_time_in_proportion(spark):
+    took = []
+    for count in (2_000, 20_000):
+        docs = spark.createDataFrame([(" é a@b.cd" * count,)], "text string")
+        start = time.monotonic()
+        assert personal_data.remove(docs).first()["text"] == " é [email]" * count
+        took.append(time.monotonic() - start)
+    assert took[1] < 40 * took[0]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a@b.c"), (1, None), (1, None), (2, ""), (3, "+1 788 555 2942, 1.1.1.1.")],
                                  "doc_id long, text string").selectExpr("*", "1 as spans", "2 as terms")

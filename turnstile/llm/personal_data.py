@@ -34,9 +34,29 @@ def _bind(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _in_runs(size: Column, start: Column, items: str, add) -> Column:
+    """A walk over positions 0 to ``size`` - 1 in runs, as ``(at, lists)``.
+
+    ``add(at, run)`` gives ``(at, list)`` after a run of positions; ``at`` is
+    carried on and the lists are collected.  Appending copies a
+    list, so about as many runs as positions in a run keep this near linear.
+    """
+    length = F.ceil(F.sqrt(size)).cast("int")
+
+    def walk(done: Column, first: Column) -> Column:
+        run = F.sequence(first, F.least(first + length, size) - 1)
+        return _bind(add(done["at"], run), lambda own: F.struct(
+            own["at"].alias("at"), F.array_append(done["lists"], own["list"]).alias("lists")))
+
+    none = F.struct(start.alias("at"), F.array().cast(f"array<array<{items}>>").alias("lists"))
+    return F.aggregate(F.sequence(F.lit(0), size - 1, length), none, walk)
+
+
 def matches(text: Column, pattern: Column, kind: str, valid=None) -> Column:
     """All matches as spans in code points, end exclusive, without those whose
     value is not ``valid``."""
+    none = F.array().cast(f"array<{_SPAN}>")
+
     def spans(gaps: Column) -> Column:
         def located(values: Column) -> Column:
             def add(done: Column, i: Column) -> Column:
@@ -45,16 +65,16 @@ def matches(text: Column, pattern: Column, kind: str, valid=None) -> Column:
                 end = start + F.length(value)
                 span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("place"), F.lit(kind).alias("kind"),
                                 end.alias("end"), value.alias("value"))
-                keep = F.array_append(done["spans"], span)
+                keep = F.array_append(done["list"], span)
                 if valid is not None:
-                    keep = F.when(valid(value), keep).otherwise(done["spans"])
-                return F.struct(end.alias("at"), keep.alias("spans"))
+                    keep = F.when(valid(value), keep).otherwise(done["list"])
+                return F.struct(end.alias("at"), keep.alias("list"))
 
-            none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-            return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), none, add, lambda done: done["spans"])
+            found = _in_runs(F.size(values), F.lit(0), _SPAN, lambda at, run: F.aggregate(
+                run, F.struct(at.alias("at"), none.alias("list")), add))
+            return F.flatten(found["lists"])
 
-        return F.when(F.size(gaps) > 1, _bind(F.regexp_extract_all(text, pattern, F.lit(0)), located)).otherwise(
-            F.array().cast(f"array<{_SPAN}>"))
+        return F.when(F.size(gaps) > 1, _bind(F.regexp_extract_all(text, pattern, F.lit(0)), located)).otherwise(none)
 
     return _bind(F.split(text, pattern, -1), spans)
 
@@ -98,40 +118,63 @@ def _terms(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))
 
 
-def revealing_terms(docs: DataFrame, text_col: str = "text", disclosure: float = 0.95, support: int = 1,
+def surroundings(text: Column, spans: Column, near_chars: int) -> Column:
+    """``(value, near)`` of each span: its lower-cased value, and the words that
+    stand whole within ``near_chars`` characters of it."""
+    letters = r"[\p{L}\p{M}\p{N}]+"
+
+    def of_run(at: Column, run: Column) -> Column:
+        def located(own: Column) -> Column:
+            low = F.greatest(F.lit(0), F.get(own, F.lit(0))["start"] - near_chars - 1)
+            high = F.array_max(F.transform(own, lambda s: s["end"])) + near_chars + 1
+            return _bind(F.struct(low.alias("low"), F.substring(text, low + 1, high - low).alias("text")), lambda part: words(own, part))
+
+        def words(own: Column, part: Column) -> Column:
+            def near(span: Column) -> Column:
+                # one character more on each side shows whether the edge cuts a word, which then does not count
+                start, end = span["start"], span["end"]
+                before = F.substring(part["text"], F.greatest(F.lit(1), start - near_chars) - part["low"], F.least(start, F.lit(near_chars + 1)))
+                after = F.substring(part["text"], end - part["low"] + 1, F.lit(near_chars + 1))
+                both = F.concat_ws(
+                    " ", F.when(start > near_chars, F.regexp_replace(before, f"^{letters}", "")).otherwise(before),
+                    F.when(F.length(after) > near_chars, F.regexp_replace(after, f"{letters}$", "")).otherwise(after))
+                return F.struct(F.lower(span["value"]).alias("value"), _terms(F.lower(both)).alias("near"))
+
+            return F.transform(own, near)
+
+        return F.struct(at.alias("at"), _bind(F.transform(run, lambda i: F.get(spans, i)), located).alias("list"))
+
+    none = F.array().cast("array<struct<value: string, near: array<string>>>")
+    found = _in_runs(F.size(spans), F.lit(0), "struct<value: string, near: array<string>>", of_run)
+    return F.when(F.size(spans) > 0, F.flatten(found["lists"])).otherwise(none)
+
+
+def revealing_terms(docs: DataFrame, text_col: str = "text", disclosure: float = 0.95, support: int = 2,
                     near_chars: int = 60) -> DataFrame:
     """``(key, terms)``: the terms to remove from a text, for texts that have any.
 
     A term counts as occurring with a value when it stands within ``near_chars``
     characters of it.  All counts are of different texts, so copies of a text
-    change nothing.  ``support`` is the least number of texts that must show both;
-    with 1, values that occur only once are judged as well.
+    change nothing.  ``support`` is the least number of texts that must show both:
+    a word seen once says nothing, as most rare words are ordinary ones.
     """
-    text, span = F.col(text_col), F.col("span")
-    # one character more on each side shows whether the edge cuts a word, which then does not count
-    before = F.expr(f"substring(text, greatest(1, span.start - {near_chars}), least(span.start, {near_chars} + 1))")
-    after = F.expr(f"substring(text, span.end + 1, {near_chars} + 1)")
-    letters = r"[\p{L}\p{M}\p{N}]+"
-    near = F.lower(F.concat_ws(
-        " ", F.when(span["start"] > near_chars, F.regexp_replace(before, f"^{letters}", "")).otherwise(before),
-        F.when(F.length(after) > near_chars, F.regexp_replace(after, f"{letters}$", "")).otherwise(after)))
+    text = F.col(text_col)
     docs = docs.where(text.isNotNull()).select(text.alias("text"), _text_key(text).alias("key"))
-    held = stored(docs.select("key", "text", F.explode(pattern_spans(F.col("text"))).alias("span"))
-                  .select("key", F.lower(span["value"]).alias("value"), _terms(near).alias("near")).distinct(), "surroundings")
-    texts = stored(docs.select("key", _terms(F.lower("text")).alias("terms")).dropDuplicates(["key"]), "text-terms")
-
+    found = _bind(pattern_spans(F.col("text")), lambda spans: surroundings(F.col("text"), spans, near_chars))
+    held = stored(docs.select("key", F.explode(found).alias("found")).select("key", "found.*").distinct(), "surroundings")
     holds = held.select("key", "value").distinct()
-    values = holds.groupBy("value").agg(F.count("*").alias("n_value"))
-    pairs = (held.select("key", "value", F.explode("near").alias("term")).distinct()
-             .groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support).join(values, "value"))
-    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(float(texts.count()))
+    values = holds.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= support)
+    pairs = stored(held.join(values, "value").select("key", "value", "n_value", F.explode("near").alias("term")).distinct()
+                   .groupBy("value", "n_value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support), "pairs")
+
+    # each text moves once, to meet its copies; an empty term counts the texts themselves
+    terms = F.array_append(_terms(F.lower("text")), F.lit(""))
+    counts = stored(docs.dropDuplicates(["key"]).select(F.explode(terms).alias("term")).groupBy("term").agg(
+        F.count("*").alias("n_term")).join(pairs.select("term").union(docs.sparkSession.sql("select ''")).distinct(), "term", "left_semi"), "term-counts")
+    total = F.lit(float((counts.where("term = ''").first() or (0, 1))[1]))
     told = F.log(total * F.col("n_both") / (F.col("n_value") * F.col("n_term"))) / F.log(total / F.col("n_value"))
     telling = pairs.join(counts, "term").where((total > F.col("n_value")) & (told >= disclosure)).select("value", "term")
-    # a telling term is in few texts without its value, so starting from its texts keeps this join small
-    found = texts.join(holds.select("key").distinct(), "key", "left_semi").select("key", F.explode("terms").alias("term"))
-    return found.join(telling, "term").join(holds, ["key", "value"], "left_semi").groupBy("key").agg(
-        F.array_sort(F.collect_set("term")).alias("terms"))
+    return holds.join(telling, "value").groupBy("key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def annotate(docs: DataFrame, text_col: str = "text", **limits) -> DataFrame:
@@ -142,34 +185,45 @@ def annotate(docs: DataFrame, text_col: str = "text", **limits) -> DataFrame:
     their columns may have any names.  ``limits`` go to ``revealing_terms``.
     """
     terms = stored(revealing_terms(docs, text_col, **limits), "revealing-terms")
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
-    joined = rows.withColumn("key", _text_key(F.col("text"))).join(terms, "key", "left")
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    joined = rows.withColumn("key", _text_key(text)).join(terms, "key", "left")
 
     def with_terms(values: Column) -> Column:
         # a term inside a value goes with it
-        apart = F.filter(matches(F.col("text"), pattern, "term"), lambda t: ~F.exists(
+        apart = F.filter(matches(text, pattern, "term"), lambda t: ~F.exists(
             values, lambda v: (v["start"] < t["end"]) & (t["start"] < v["end"])))
         return F.when(F.col("terms").isNotNull(), F.array_sort(F.concat(values, apart))).otherwise(values)
 
-    return joined.select("row", _bind(pattern_spans(F.col("text")), with_terms).alias("spans"))
+    return joined.select("row", _bind(pattern_spans(text), with_terms).alias("spans"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced: values by their kind, as in
     ``[email]``, and terms by ``[...]``.  Overlapping spans go together, under
     the name of the first."""
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        name = F.when(span["kind"] == "term", "[...]").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["text"])
-                        .otherwise(F.concat(done["text"], gap, name)).alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    replaced = F.aggregate(spans, start, add, lambda done: F.concat(
-        done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+    def replaced(at: Column, run: Column) -> Column:
+        own = F.transform(run, lambda i: F.get(spans, i))
+        # a search for a place in the text starts at its run
+        part = F.substring(text, at + 1, F.greatest(F.lit(0), F.array_max(F.transform(own, lambda s: s["end"])) - at))
+
+        def filled(part: Column) -> Column:
+            def add(done: Column, span: Column) -> Column:
+                gap = F.substring(part, done["at"] - at + 1, span["start"] - done["at"])
+                name = F.when(span["kind"] == "term", "[...]").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+                return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                                F.when(span["start"] < done["at"], done["list"])
+                                .otherwise(F.array_append(done["list"], F.concat(gap, name))).alias("list"))
+
+            return F.aggregate(own, F.struct(at.alias("at"), F.array().cast("array<string>").alias("list")), add)
+
+        return _bind(part, filled)
+
+    def whole(done: Column) -> Column:
+        return F.concat(F.array_join(F.flatten(done["lists"]), ""), F.substring(text, done["at"] + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, _bind(_in_runs(F.size(spans), F.lit(0), "string", replaced), whole)).otherwise(text)
 
 
 def remove(docs: DataFrame, text_col: str = "text", **limits) -> DataFrame:
