@@ -170,7 +170,7 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", disclosure: float =
     # each text moves once, to meet its copies; an empty term counts the texts themselves
     terms = F.array_append(_terms(F.lower("text")), F.lit(""))
     counts = stored(docs.dropDuplicates(["key"]).select(F.explode(terms).alias("term")).groupBy("term").agg(
-        F.count("*").alias("n_term")).join(pairs.select("term").union(docs.sparkSession.sql("select ''")).distinct(), "term", "left_semi"), "term-counts")
+        F.count("*").alias("n_term")), "term-counts")
     total = F.lit(float((counts.where("term = ''").first() or (0, 1))[1]))
     told = F.log(total * F.col("n_both") / (F.col("n_value") * F.col("n_term"))) / F.log(total / F.col("n_value"))
     telling = pairs.join(counts, "term").where((total > F.col("n_value")) & (told >= disclosure)).select("value", "term")
