@@ -20,6 +20,27 @@ def test_pages_without_an_article_element():
     assert page_text.main_text(page) == f"{body}\nSmall.\n{body}"
 
 
+def test_articles_of_pages_with_loose_markup():
+    body = "This paragraph is long enough to be the text of a page, as it has well over sixteen words in it."
+    menu = "<nav><ul><li><a href=/a>Home<li><a href=/b>News</ul></nav>"
+    article = f"<h1>A title</h1><p>{body}</p><p>{body}</p>"
+    wanted = f"A title\n{body}\n{body}"
+    pages = {
+        "head without an end": f"<html><head><title>No</title><meta charset=utf-8><body>{menu}<article>{article}</article>",
+        "anchor without an end": f"<body>{menu}<a name=top><div>{article}</div>",
+        "link without an end": f"<body><div><a href=/x>Front page</div><div>{article}</div>",
+        "links that follow each other": f"<body><div><a href=/x>One <a href=/y>Two</a></div><div>{article}</div>",
+        "button without an end": f"<body><button>Menu<article>{article}</article>",
+        "button in a closed container": f"<body><div><button>Menu</div><div>{article}</div>",
+        "list of choices without an end": f"<body><select><option>One<option>Two<article>{article}</article>",
+        "drawing without an end": f"<body><div><svg><path d=x></div><article>{article}</article>",
+        "container beside a sidebar": f"<body class='no-comments'>{menu}<div class='page has-sidebar'>{article}</div><div class=sidebar>{body}</div>",
+        "page named after its menu": f"<body class='menu-open'>{menu}<div class='main-content with-ads'>{article}</div>",
+        "sound markup": f"<html><head><title>No</title></head><body>{menu}<article>{article}<button><div>Share</div></button></article></body></html>",
+    }
+    assert {name: page_text.main_text(page) for name, page in pages.items()} == dict.fromkeys(pages, wanted)
+
+
 def test_tree_learns_its_table():
     import numpy as np
 

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from turnstile.llm.frames import id_and
 
 #: Elements that never hold text to read.
-HIDDEN = frozenset("script style template noscript head svg canvas iframe object select textarea button".split())
+HIDDEN = frozenset("script style template noscript title svg canvas iframe object select textarea button".split())
+#: Hidden elements that cannot hold paragraphs: where one starts, they have ended.
+SHORT = frozenset("button select svg".split())
+PARAGRAPHS = frozenset("article main section p h1 h2 h3 h4 h5 h6 ul ol table form button select".split())
 #: Elements that stand inside a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -36,7 +39,9 @@ APART_NAMES = frozenset("ad ads advert advertisement advertising banner breadcru
                         "promo related reply replies share sharing sidebar signup social sponsor sponsored subscribe "
                         "toolbar widget".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
-_NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Words in a class that say what a container has around it, not what it is.
+STATES = frozenset("has is no not with without".split())
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "apart", "content")
@@ -83,6 +88,9 @@ LABELLED = """
  1 0.0 21 0.0 21 0.0 0 0 1
  2 0.0 18 0.0 25 0.0 0 0 1
 21 0.0  2 0.9  1 0.0 0 0 1
+ 2 0.0  1 1.0 19 0.0 0 0 1
+ 3 0.0  2 1.0 34 0.0 0 0 1
+ 8 0.0  1 1.0 52 0.0 0 0 1
 45 0.0  3 1.0  2 0.0 0 0 1
 30 0.0  1 0.0  1 0.0 0 0 1
 18 0.0  2 0.0 40 0.0 0 0 1
@@ -101,25 +109,45 @@ LABELLED = """
 """
 
 
+def _names(values: dict[str, str | None]) -> set[str]:
+    """The words of an element's classes and id, without names such as ``has-sidebar``."""
+    names = f"{values.get('class') or ''} {values.get('id') or ''}".split()
+    words = [{w.lower() for w in _WORDS.findall(name)} for name in names]
+    return set().union(*(w for w in words if not w & STATES))
+
+
 class _Blocks(HTMLParser):
-    """Collects ``[text pieces, characters in links, apart, content]`` blocks."""
+    """Collects ``[text pieces, characters in links, apart, content]`` blocks.
+
+    Elements may lack their end tag.  A link or hidden element then ends with the
+    element around it, a link also where the next one starts."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, int]] = []
-        self.hidden: list[str] = []
-        self.links = 0
+        self.hidden: list[tuple[str, int]] = []  # with the number of elements around it
+        self.link: int | None = None  # the number of elements around the open link
         self.blocks: list[list] = [[[], 0, 0, 0]]
 
     def _break(self):
         if self.blocks[-1][0]:
             self.blocks.append([[], 0, 0, 0])
 
+    def _close(self, depth: int):
+        """Ends everything inside the first ``depth`` open elements."""
+        del self.open[depth:]
+        while self.hidden and self.hidden[-1][1] > depth:
+            self.hidden.pop()
+        if self.link is not None and self.link > depth:
+            self.link = None
+
     def handle_starttag(self, tag, attrs):
+        if tag in PARAGRAPHS and self.hidden and self.hidden[-1][0] in SHORT:
+            self.hidden.pop()
         if tag in HIDDEN:
-            self.hidden.append(tag)
+            self.hidden.append((tag, len(self.open)))
         elif tag == "a":
-            self.links += 1
+            self.link = len(self.open) if "href" in dict(attrs) else None
         elif tag == "br":
             self.handle_data(" ")
         if tag in INLINE:
@@ -129,11 +157,11 @@ class _Blocks(HTMLParser):
             return
         values = dict(attrs)
         kind = {tag, (values.get("role") or "").lower()}
-        names = {n.lower() for n in _NAMES.findall(f"{values.get('class') or ''} {values.get('id') or ''}")}
+        names = _names(values)
         apart, content = self.open[-1][1:] if self.open else (0, 0)
         if kind & CONTENT:
             apart, content = 0, 1
-        elif kind & APART or names & APART_NAMES:
+        elif kind & APART or names & APART_NAMES and tag not in ("html", "body"):
             apart = 1
         elif names & CONTENT_NAMES:
             content = 1
@@ -141,15 +169,19 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in HIDDEN:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag):]
+            for at in range(len(self.hidden) - 1, -1, -1):
+                if self.hidden[at][0] == tag:
+                    depth = self.hidden[at][1]
+                    del self.hidden[at:]
+                    self._close(depth)
+                    break
         elif tag == "a":
-            self.links = max(0, self.links - 1)
+            self.link = None
         elif tag not in INLINE:
             self._break()
             for at in range(len(self.open) - 1, -1, -1):
                 if self.open[at][0] == tag:
-                    del self.open[at:]
+                    self._close(at)
                     break
 
     def handle_data(self, data):
@@ -157,7 +189,7 @@ class _Blocks(HTMLParser):
             return
         block = self.blocks[-1]
         block[0].append(data)
-        if self.links:
+        if self.link is not None:
             block[1] += len(data)
         if self.open:
             block[2:] = self.open[-1][1:]
