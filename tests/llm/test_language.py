@@ -2,6 +2,7 @@
 texts that were not learned from."""
 
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ from turnstile.sources.tables import read_table
 
 
 def slow_phrases(text, sample):
-    """Longest matches one after the other; a letter the sample lacks ends a phrase."""
+    """Longest matches one after the other; a letter the sample lacks is a phrase of its own."""
     count, now = 1, ""
     for c in text:
-        if now + c in sample:
+        if now is not None and now + c in sample:
             now += c
         else:
-            count, now = count + 1, c if c in sample else ""
+            count, now = count + 1, c if c in sample else None
     return count
 
 
@@ -37,6 +38,25 @@ def test_blocks_start_new_phrases():
     assert parser.phrases(codes, at).tolist() == [[want]]
 
 
+def test_texts_score_the_same_in_any_batch():
+    parser = language.Parser({"xx": "the cat sat on the mat and the dog ran", "yy": "el gato y el perro en la casa blanca"})
+    texts = ["the cat ", " \"the cat", "", "  ", "el gato\n", "\tla casa", "the"]
+    langs, scores = parser(texts)
+    alone = [parser([t]) for t in texts]
+    assert langs == [found[0] for found, _ in alone] and scores.tolist() == [score[0] for _, score in alone]
+
+
+def test_scripts_with_thousands_of_letters():
+    pick = random.Random(2)
+    signs = [chr(0x4E00 + i) for i in range(2500)]
+    letters = {"one": signs[:2000], "two": [chr(0x3041 + i) for i in range(80)] + signs[1000:], "three": list("abcdefghijklmnopqrstuvwxyz "),
+               "four": [chr(0x430 + i) for i in range(32)], "five": [chr(0xAC00 + 7 * i) for i in range(1500)]}
+    text = lambda lang, size: "".join(pick.choices(letters[lang], [1 / i for i in range(1, len(letters[lang]) + 1)], k=size))
+    parser = language.Parser({lang: text(lang, 20000) for lang in letters})
+    for lang in letters:
+        assert set(parser([text(lang, 60) for _ in range(20)])[0]) == {lang}
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     found = queries.document_languages(spark, folder).where("held_out")

@@ -5,15 +5,16 @@ sample of one language.  The fewer phrases it takes, the closer the text is to
 that sample; phrases times the bits that point into the sample, per character,
 estimate the cross entropy.  The language with the lowest estimate wins.
 
-A suffix automaton holds all strings of a sample.  With restarts written into
-its table it parses one character a step, for many texts at once.
+A suffix automaton holds all strings of a sample and parses one character a
+step, for many texts at once.  Its table keeps only the steps that exist, so it
+grows with the sample and not with the number of letters or languages.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,8 @@ SAMPLE_CHARS = 1000
 BLOCK = 4096
 #: Texts that a task parses side by side.
 PARSED_AT_ONCE = 1000
-#: Letters with a code of their own.
-LETTERS = 120
 
 _SPACE, _OTHER, _FIRST = 0, 1, 2
-_RESTART = 1 << 30
 
 
 def samples(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", rows: int = SAMPLE_ROWS,
@@ -56,13 +54,14 @@ def samples(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", row
 
 
 class Letters:
-    """Codes of lower-cased letters; all else is white space, in single runs."""
+    """Codes of lower-cased letters; all else is white space, in single runs.
+    Every letter of the samples has a code of its own; others share one."""
 
     def __init__(self, texts: list[str]):
-        common = Counter(c for text in texts for c in text.lower() if c.isalpha())
-        self.code = {c: i for i, (c, _) in enumerate(sorted(common.most_common(LETTERS)), _FIRST)}
+        known = sorted({c for text in texts for c in text.lower() if c.isalpha()})
+        self.code = {c: i for i, c in enumerate(known, _FIRST)}
         self.size = _FIRST + len(self.code)
-        self._plane = np.array([self._of(i) for i in range(1 << 16)], np.uint8)
+        self._plane = np.array([self._of(i) for i in range(1 << 16)], np.int32)
 
     def _of(self, point: int) -> int:
         char = chr(point)
@@ -76,13 +75,12 @@ class Letters:
             codes[points == point] = self._of(int(point))
         at = np.r_[0, np.cumsum([len(t) for t in texts])].astype(np.int64)
         keep = np.r_[True, (codes[1:] != _SPACE) | (codes[:-1] != _SPACE)][:len(codes)]
+        keep[at[:-1][np.diff(at) > 0]] = True  # a run ends with its text
         return codes[keep], np.r_[0, np.cumsum(keep)][at]
 
 
-def automaton(codes: list[int], alphabet: int) -> np.ndarray:
-    """Table (state, code) -> next state of the suffix automaton of ``codes``.
-    Where no longer match exists the next phrase starts with that code, and the
-    entry carries the restart mark."""
+def automaton(codes: list[int]) -> list[dict[int, int]]:
+    """The suffix automaton of ``codes``: for each state, code -> next state."""
     step, link, length, last = [{}], [-1], [0], 0
     for c in codes:
         new, p = len(step), last
@@ -106,13 +104,35 @@ def automaton(codes: list[int], alphabet: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    table = np.full((len(step), alphabet), _RESTART, np.int32)
-    for c, to in step[0].items():
-        table[:, c] = to | _RESTART
-    for state, steps in enumerate(step):
-        for c, to in steps.items():
-            table[state, c] = to
-    return table
+    return step
+
+
+def packed(step: list[dict[int, int]], alphabet: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(base, owner, to)``: the step from ``state`` by ``code`` is
+    ``to[base[state] + code]`` if ``owner`` names the state there; otherwise the
+    automaton has none.  A state with several steps tries random places until all
+    of them are free, and each failure makes the table longer; single steps then
+    fill the gaps."""
+    pick = Random(0).random
+    sizes = np.array([len(s) for s in step])
+    taken = bytearray(alphabet + 2 * int(sizes.sum()) + 1)
+    base = np.zeros(len(step), np.int32)
+    for state in sorted(np.flatnonzero(sizes > 1).tolist(), key=lambda s: -len(step[s])):
+        at = int(pick() * (len(taken) - alphabet))
+        while any(taken[at + c] for c in step[state]):
+            taken.append(0)
+            at = int(pick() * (len(taken) - alphabet))
+        base[state] = at
+        for c in step[state]:
+            taken[at + c] = 1
+    states, codes = np.repeat(np.arange(len(step)), sizes), np.array([c for s in step for c in s], np.int32)
+    single = sizes[states] == 1
+    gaps = alphabet + np.flatnonzero(np.frombuffer(taken, np.uint8)[alphabet:] == 0)
+    base[states[single]] = gaps[:single.sum()] - codes[single]
+    owner, to = np.full(len(taken), -1, np.int32), np.zeros(len(taken), np.int32)
+    place = base[states] + codes
+    owner[place], to[place] = states, [after for s in step for after in s.values()]
+    return base, owner, to
 
 
 class Parser:
@@ -122,9 +142,20 @@ class Parser:
         self.langs = sorted(texts)
         self.letters = Letters([texts[lang] for lang in self.langs])
         coded = [self.letters([texts[lang]])[0].tolist() for lang in self.langs]
-        tables = [automaton(codes, self.letters.size) for codes in coded]
-        self.roots = np.cumsum([0, *(len(t) for t in tables[:-1])]).astype(np.int32)
-        self.table = np.concatenate([np.zeros(0, np.int32), *((t + root).ravel() for t, root in zip(tables, self.roots))])
+        steps = [automaton(codes) for codes in coded]
+        tables = [packed(step, self.letters.size) for step in steps]
+        self.roots = np.cumsum([0, *map(len, steps)])[:len(steps)].astype(np.int32)
+        places = np.cumsum([0, *(len(to) for _, _, to in tables)])
+        none = np.zeros(0, np.int32)
+        self.base = np.concatenate([none, *(base + at for (base, _, _), at in zip(tables, places))]).astype(np.int32)
+        self.owner = np.concatenate([none, *(np.where(own < 0, -1, own + root) for (_, own, _), root in zip(tables, self.roots))])
+        self.to = np.concatenate([none, *(to + root for (_, _, to), root in zip(tables, self.roots))])
+        # Where a phrase that starts with each code leads, by language.  A letter that the
+        # sample lacks is a phrase of its own: it leads to the one state without steps.
+        self.first = np.tile(self.roots + np.array([step.index({}) for step in steps], np.int32), (self.letters.size, 1))
+        for lang, step in enumerate(steps):
+            for code, after in step[0].items():
+                self.first[code, lang] = self.roots[lang] + after
         self.bits = np.log2([max(2, len(codes)) for codes in coded])
 
     def phrases(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -141,9 +172,11 @@ class Parser:
         live = np.searchsorted(-length, -np.arange(BLOCK), side="left")  # blocks longer than each position
         for i in range(int(length[0]) if len(length) else 0):
             n = live[i]
-            to = self.table[state[:n] * self.letters.size + codes[start[:n] + i][:, None]]
-            count[:n] += to >> 30
-            state[:n] = to & (_RESTART - 1)
+            code, now = codes[start[:n] + i], state[:n]
+            place = self.base[now] + code[:, None]
+            ends = self.owner[place] != now
+            count[:n] += ends
+            state[:n] = np.where(ends, self.first[code], self.to[place])
         total = np.zeros((len(sizes), len(self.langs)), np.int64)
         np.add.at(total, text, count)
         return total
