@@ -57,5 +57,8 @@ def test_odd_rows(spark):
     assert sorted(r["size"] for r in found) == [0, 0, 3, 3, 3]
     assert sum(r["taken"] for r in found) == 13  # half of 27
     assert mixing.mixed(docs).columns == [*docs.columns, "taken", "first_slot"]
+    clash = mixing.mixed(docs.selectExpr("*", "'mine' as taken", "'x' as source_size", "0 as id"))
+    assert clash.columns == [*docs.columns, "source_size", "id", "taken", "first_slot"]
+    assert sum(r["taken"] for r in clash.select("doc_id", "taken").distinct().collect()) == 13
     assert mixing.mix(docs.where("false")).count() == 0
     assert {r["taken"] for r in mixing.mix(docs.where("text is null")).collect()} == {0}

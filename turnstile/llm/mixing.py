@@ -120,18 +120,18 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     return (placed.alias("d")
             .join(taken.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.start") == F.col("t.start"))
                   & (F.col("d.size") > 0), "left")
-            .join(F.broadcast(plan).alias("g"), F.col("d.source").eqNullSafe(F.col("g.source")))
+            .join(plan.alias("g"), F.col("d.source").eqNullSafe(F.col("g.source")))
             .select("d.id", "d.source", "d.size", "g.source_size", "g.target",
                     F.coalesce("t.taken", F.lit(0)).alias("taken"), "t.first_slot"))
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **plan) -> DataFrame:
     """The rows of ``docs`` that the mix takes, with ``taken`` words and
-    ``first_slot``; ``plan`` goes to ``mix``.  Rows that repeat both id and text
-    share their words."""
+    ``first_slot``, which replace columns of these names; ``plan`` goes to ``mix``.
+    Rows that repeat both id and text share their words."""
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     shares = (mix(docs.withColumn("_key", key), "_key", text_col, **plan).where("taken > 0")
               .groupBy("id").agg(F.sum("taken").alias("taken"), F.min("first_slot").alias("first_slot"))
               .select("id.*", "taken", "first_slot"))
     same = F.col(f"d.{id_col}").eqNullSafe(F.col("m.id")) & (F.xxhash64(f"d.{text_col}") == F.col("m.text"))
-    return docs.alias("d").join(shares.alias("m"), same).select("d.*", "m.taken", "m.first_slot")
+    return docs.drop("taken", "first_slot").alias("d").join(shares.alias("m"), same).select("d.*", "m.taken", "m.first_slot")

@@ -199,10 +199,14 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sh
     """``docs`` with one row of each component: the one with the smallest id,
     then text hash.  Rows are told apart by id and text, so of equal rows one
     stays, and a repeated id takes no different text along.  Rows without an id
-    stay only where their component has no other."""
+    stay only where their component has no other.  Texts move between tasks once;
+    only rows that repeat are compared with each other."""
     key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     classes = near_duplicates(texts, "key", "text", shingle_words, max_bits)
-    chosen = classes.where(F.col("id").eqNullSafe(F.col("component"))).select(F.col("id").alias("key")).distinct()
+    chosen = stored(classes.where(F.col("id").eqNullSafe(F.col("component")))
+                    .groupBy(F.col("id").alias("key")).agg(F.count("*").alias("n")), "kept-keys")
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    single = rows.join(chosen.where("n = 1"), "key", "left_semi")
+    repeated = rows.join(chosen.where("n > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select("row.*")
