@@ -45,6 +45,24 @@ def test_one_changed_word_hides_no_item(spark):
     assert sorted(r["id"] for r in leaks.find_leaks(docs, items).collect()) == [0, 1, 20, 21, 22, 23]
 
 
+def test_items_in_scripts_without_spaces(spark):
+    question, answer = "\u54ea\u6761\u6cb3\u6d41\u8fc7\u5317\u65b9\u7684\u53e4\u57ce", "\u957f\u957f\u7684\u7eff\u6cb3"
+    items = spark.createDataFrame([(1, question, answer)], "item_id long, question string, answer string")
+    docs = spark.createDataFrame([(1, f"\u6211\u4eec\u95ee{question}\uff1f{answer}\u5462"), (2, f"\u6211\u4eec\u95ee{question}"),
+                                  (3, "\u53e4\u57ce\u7684\u6cb3")], "doc_id long, text string")
+    assert [r["id"] for r in leaks.find_leaks(docs, items).collect()] == [1]
+
+
+def test_one_pass_searches_all_indexes(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "INDEX_ITEMS", 7)
+    listed = made_up_items(40, random.Random(3))
+    items = spark.createDataFrame([(i.id, " ".join(i.question), " ".join(i.answer)) for i in listed],
+                                  "item_id long, question string, answer string")
+    docs = spark.createDataFrame([(i.id, " ".join(["so", *i.question, *i.answer, "then"])) for i in listed], "doc_id long, text string")
+    found = leaks.find_leaks(docs, items)
+    assert sorted((r["id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(40)]
+
+
 def test_odd_rows(spark):
     question, answer = "which river runs through the old town of the north", "it is the long green river"
     items = spark.createDataFrame([(1, question, answer), (2, None, None), (3, "", "a lone answer of six words"), (1, question, answer)],

@@ -25,13 +25,21 @@ from pyspark.sql import functions as F
 from turnstile.llm.frames import id_and, stored
 
 K1, B = 1.2, 0.75
-#: Items in one block of the index, and in one index at most (about).
+#: Items in one block of the index, and in one index at most.
 BLOCK_ITEMS = 16
 INDEX_ITEMS = 2000
 #: Words that tasks look up at once.
 WORDS_AT_ONCE = 1_000_000
 
-words = re.compile(r"\w+").findall
+#: Scripts written without spaces, from Thai to Han: each sign counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_PLAIN = re.compile(r"\w+")
+_MIXED = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+
+
+def words(text: str) -> list[str]:
+    """The words of a text without punctuation."""
+    return (_PLAIN if text.isascii() else _MIXED).findall(text)
 
 
 class Item(NamedTuple):
@@ -121,8 +129,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     ``items`` has the columns ``item_id``, ``question`` and ``answer``; either
     text may be null or empty, and an item without words matches nothing.  The
-    items are indexed in parts of about ``INDEX_ITEMS``, so their number is free.
-    Words are lower-cased; punctuation does not count.  ``score`` is the share
+    items are indexed in parts of ``INDEX_ITEMS`` of similar length, and one pass
+    over ``docs`` searches all parts.  Words are lower-cased; punctuation does not
+    count, and each sign of a script without spaces is a word.  ``score`` is the share
     of the item's own BM25 score that its best passage reaches.  The passage has at
     least ``min_overlap`` of the whole item's shingles, and ``min_words`` of the
     single words of question and answer each; the overlaps are these shares of
@@ -133,14 +142,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     item_kind = items.schema["item_id"].dataType.simpleString()
     schema = id_and(rows, f"item_id {item_kind}, score double, question_overlap double, answer_overlap double")
-    parts = -(-items.count() // INDEX_ITEMS)
-    found = docs.sparkSession.createDataFrame([], schema)
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == part)
-        index = ItemIndex([Item(r["item_id"], words((r["question"] or "").lower()), words((r["answer"] or "").lower()))
-                           for r in own.select("item_id", "question", "answer").distinct().collect()])
-        found = found.union(rows.mapInArrow(_finder(index, threshold, shingle_words, min_overlap, min_words), schema))
-    return found
+    listed = [Item(r["item_id"], words((r["question"] or "").lower()), words((r["answer"] or "").lower()))
+              for r in items.select("item_id", "question", "answer").distinct().collect()]
+    listed.sort(key=lambda i: (len(i.question) + len(i.answer), i.question, i.answer))
+    indexes = [ItemIndex(listed[at:at + INDEX_ITEMS]) for at in range(0, len(listed), INDEX_ITEMS)]
+    return rows.mapInArrow(_finder(indexes, threshold, shingle_words, min_overlap, min_words), schema)
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
@@ -154,8 +160,8 @@ def remove_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     return docs.alias("d").join(leaks.alias("l"), same, "left_anti")
 
 
-def _finder(index: ItemIndex, threshold: float, size: int, least: float, least_words: float):
-    def leaks(texts: list[list[str]]) -> Iterator[tuple]:
+def _finder(indexes: list[ItemIndex], threshold: float, size: int, least: float, least_words: float):
+    def leaks(index: ItemIndex, texts: list[list[str]]) -> Iterator[tuple]:
         best: dict[tuple[int, int], tuple] = {}
         for text, item, score, start, end in index.search(texts, threshold):
             passage = texts[text][start:end]
@@ -174,7 +180,7 @@ def _finder(index: ItemIndex, threshold: float, size: int, least: float, least_w
                 texts.append(words(batch.column(1)[row].as_py().lower()))
                 size += len(texts[-1])
                 if size >= WORDS_AT_ONCE or row == len(batch) - 1:
-                    if found := list(leaks(texts)):
+                    if found := [leak for index in indexes for leak in leaks(index, texts)]:
                         text, *columns = zip(*found)
                         yield pa.RecordBatch.from_arrays(
                             [ids.take(pa.array(text) if not first else pa.array([first + t for t in text])),
