@@ -70,7 +70,7 @@ def _bounds(pivots: np.ndarray, rings: pd.DataFrame):
                 n = len(rings)
                 yield pd.DataFrame({"query": np.repeat(part["id"].to_numpy(), n), "vector": np.repeat(part["vector"].to_numpy(), n),
                                     "pivot": np.tile(rings["pivot"], len(part)), "ring": np.tile(rings["ring"], len(part)),
-                                    "bound": bound.ravel() * (1 + 1e-9) + 1e-6, "place": place.ravel()})
+                                    "bound": (bound + np.abs(bound) * 1e-9 + 1e-6).ravel(), "place": place.ravel()})
     return run
 
 
