@@ -6,7 +6,7 @@ ORDINARY = ["the letter was written in the morning and sent with the other lette
 
 
 def test_held_out_findings(spark):
-    describe = secrets.Describer(ORDINARY)
+    describe = secrets.Describer(ORDINARY[0].split())
     model = secrets.train(spark, describe, secrets.labelled_findings(600, seed=1))
     held = secrets.labelled_findings(300, seed=2)
     from pyspark.ml.functions import array_to_vector
@@ -17,6 +17,16 @@ def test_held_out_findings(spark):
     assert judged.where("prediction = label").count() > 0.95 * len(held)
 
 
+def test_ordinary_words_come_from_all_whole_texts(spark):
+    late = "x " * 1_200_000 + "Harbour harbour " * 2
+    rows = [(late,), ("the harbour",), ("the the",), (None,), ("",), ("rare word it it it " + "a" * 13,), ("n0the",)]
+    docs = spark.createDataFrame(rows, "text string")
+    assert secrets.ordinary_words(docs) == ["harbour", "the"]
+    many = docs.union(spark.range(400_000).selectExpr("'common'"))
+    assert secrets.ordinary_words(many) == ["common", "harbour"]  # the other has less than its share
+    assert secrets.ordinary_words(docs.where("false")) == []
+
+
 def test_short_values_and_other_signs(spark):
     # made-up passwords
     secret = {1: ('the password = "Tr0ub4dor&3" was sent', "Tr0ub4dor&3"), 2: ("DB_PASSWORD=k9$Lw!2zQ4", "k9$Lw!2zQ4"),

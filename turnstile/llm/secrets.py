@@ -13,7 +13,7 @@ import random
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import log2
 from typing import NamedTuple
 
@@ -23,15 +23,19 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.frames import hash_sample, id_and
+from turnstile.llm.frames import id_and, stored
 
 #: An equals sign parts a name from its value, or pads the end of a value.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}={0,2}")
-#: Texts, and characters of each, that show how ordinary words look.
-SAMPLE_TEXTS = 1000
-SAMPLE_CHARS = 2000
+#: A word is ordinary if at least this share of all words of all texts are it,
+#: so there are at most 100,000 ordinary words, however many texts there are.
+ORDINARY_SHARE = 1e-5
+#: Shortest and longest words that are looked for inside a candidate.
+SHORTEST, LONGEST = 3, 12
 
 _WORDS = re.compile(r"[a-z]+")
+#: Parts of a long text, each up to the end of a word.
+_PARTS = re.compile(r"(?s).{1,1000000}[A-Za-z]*")
 _KEYS = frozenset("token secret password passwd pwd key apikey credential credentials auth bearer private access".split())
 #: What a key word is set to: a quoted text, or all up to the next space or quote.
 ASSIGNED = re.compile(
@@ -91,15 +95,15 @@ def labelled_findings(count: int = 600, seed: int = 7) -> list[Finding]:
 
 
 class Describer:
-    """Turns findings into numbers, given ordinary text."""
+    """Turns findings into numbers, given the ordinary words.  Each word counts
+    once for the usual transitions, so that a few frequent ones do not set them."""
 
     names = ("length", "transitions", "words", "distinct", "digits", "kinds", "test_path", "key_before", "digest_before")
 
-    def __init__(self, texts: list[str]):
-        words = Counter(w for text in texts for w in _WORDS.findall(text.lower()))
-        self.known = frozenset(w for w, n in words.items() if n > 2 and len(w) > 2)
-        pairs = Counter(a + b for w, n in words.items() for a, b in zip(w, w[1:]) for _ in range(min(n, 50)))
-        total = sum(pairs.values()) + 1296
+    def __init__(self, ordinary: Iterable[str]):
+        self.known = frozenset(ordinary)
+        pairs = Counter(a + b for word in self.known for a, b in zip(word, word[1:]))
+        total = pairs.total() + 36 * 36
         self.usual = {p: log2((n + 1) / total) for p, n in pairs.items()}
         self.unseen = log2(1 / total)
 
@@ -107,8 +111,8 @@ class Describer:
         small = value.lower()
         steps = [self.usual.get(a + b, self.unseen) for a, b in zip(small, small[1:])]
         covered = at = 0
-        while at < len(small) - 2:
-            size = next((n for n in range(min(12, len(small) - at), 2, -1) if small[at:at + n] in self.known), 0)
+        while at <= len(small) - SHORTEST:
+            size = next((n for n in range(min(LONGEST, len(small) - at), SHORTEST - 1, -1) if small[at:at + n] in self.known), 0)
             covered += size
             at += size or 1
         near = _WORDS.findall(re.sub("([a-z])([A-Z])", r"\1 \2", before).lower())[-3:]
@@ -144,11 +148,23 @@ def train(spark: SparkSession, describe: Describer, findings: list[Finding]) ->
     return forest.fit(table.select(array_to_vector("features").alias("features"), "label").coalesce(1))
 
 
-def ordinary_text(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """The start of a bounded number of texts, picked by hash."""
-    texts = hash_sample(docs.where(F.length(text_col) > 0), SAMPLE_TEXTS, text_col)
-    picked = texts.select(F.xxhash64(text_col).alias("place"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).distinct()
-    return [r["text"] for r in picked.orderBy("place", "text").limit(SAMPLE_TEXTS).collect()]
+def ordinary_words(docs: DataFrame, text_col: str = "text") -> list[str]:
+    """The ordinary words of all whole texts, lower-cased; each occurs three times
+    at least, so that a key seen once or twice adds nothing."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text in batch.column(0):
+                for part in _PARTS.finditer(text.as_py()):
+                    found.update(_WORDS.findall(part[0].lower()))
+            words = [w for w in found if SHORTEST <= len(w) <= LONGEST]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([found[w] for w in words], pa.int64())],
+                                             ["word", "n"])
+
+    texts = docs.select(F.col(text_col).alias("text")).where("length(text) > 0")
+    counts = stored(texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [r["word"] for r in counts.where(F.col("n") >= max(3, ORDINARY_SHARE * total)).orderBy("word").collect()]
 
 
 def find_secrets(docs: DataFrame, findings: list[Finding] | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -160,7 +176,7 @@ def find_secrets(docs: DataFrame, findings: list[Finding] | None = None, id_col:
     ones.  Null and empty texts hold none; a null path counts as empty.  Repeated
     rows come back each; other columns are ignored.
     """
-    describe = Describer(ordinary_text(docs, text_col))
+    describe = Describer(ordinary_words(docs, text_col))
     model = train(docs.sparkSession, describe, labelled_findings() if findings is None else findings)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path")).where("length(text) > 0")
