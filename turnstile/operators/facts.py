@@ -56,12 +56,14 @@ def gate_key_text(col: str = "dm_gate_key") -> Column:
 
 
 def enrich(passages: DataFrame, gates: DataFrame, cards: DataFrame, mode: str = "as_of",
-           card_columns: dict[str, str] | None = None) -> DataFrame:
+           card_columns: dict[str, str] | None = None, gate_columns: dict[str, str] | None = None) -> DataFrame:
     """Landing passages to staging fact rows (every column nullable): gate
-    and card surrogates plus date and time keys.  ``card_columns`` adds columns
-    of the card version found as of the event, as ``{new name: column}``."""
+    and card surrogates plus date and time keys.  ``card_columns`` and
+    ``gate_columns`` add columns of the versions found as of the event, as
+    ``{new name: column}``."""
     if mode == "as_of":
-        staged = lookup_as_of(passages, gates, gate_key_text(), "gate_key", "dm_gate_id", "dm_gate_id")
+        staged = lookup_as_of(passages, gates, gate_key_text(), "gate_key", "dm_gate_id", "dm_gate_id",
+                              also=gate_columns)
         staged = lookup_as_of(staged, cards, F.col("dm_passcard_key"), "passcard_key", "dm_passcard_id",
                               "dm_passcard_id", also=card_columns)
     elif mode == "current":
