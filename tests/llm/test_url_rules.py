@@ -1,6 +1,8 @@
 """URL filters: given rules against a plain version, and mined ones."""
 
+import random
 import re
+from itertools import combinations
 
 from turnstile.llm import url_rules
 from turnstile.llm.queries import URL_RULES
@@ -45,6 +47,49 @@ def test_given_rules_do_not_spread_by_their_own_tokens(spark):
     assert found == {"new.org/en/1": "allow", "new.net/de/2": "allow", "new.org/french/3": "allow"}
 
 
+def test_mined_rules_against_all_combinations(spark):
+    """Every set of telling tokens is tried; the surest that fits a URL decides."""
+    pick = random.Random(5)
+    rules = [url_rules.Rule("block", "bad.com", "/"), url_rules.Rule("allow", "good.com", "/")]
+    words, draw = "abcdefg", lambda shares: [w for w, share in zip("abcdefg", shares) if pick.random() < share]
+    judged = ([("block", draw((.9, .8, .3, .1, .5, .5, .2))) for _ in range(150)]
+              + [("allow", draw((.2, .5, .7, .6, .5, .5, .2))) for _ in range(150)])
+    others = [draw([.5] * 7) for _ in range(60)]
+
+    share = 0.5
+    telling = [w for w in words if (n := sum(w in t for _, t in judged))
+               and abs(sum(w in t for v, t in judged if v == "block") - n * share) >= 4 * (n * share * (1 - share)) ** 0.5]
+    assert 2 <= len(telling) < 7
+    mined = []
+    for size in range(1, len(telling) + 1):
+        for tokens in combinations(telling, size):
+            hits = [v for v, t in judged if set(tokens) <= set(t)]
+            for verdict in ("allow", "block"):
+                n = hits.count(verdict)
+                if n >= 0.01 * len(judged) and n / len(hits) >= 0.8:
+                    mined.append((-n / len(hits), -n, size, tokens, verdict))
+    expected = sorted(min((m for m in mined if set(m[3]) <= set(t)), default=(0, 0, 0, (), "none"))[4] for t in others)
+
+    url = lambda host, tokens: (f"http://{host}/x?" + "&".join(f"{t}=1" for t in tokens),)
+    pages = spark.createDataFrame([url("bad.com" if v == "block" else "good.com", t) for v, t in judged]
+                                  + [url("new.org", t) for t in others], "url string").selectExpr("1 as page_id", "url")
+    found = url_rules.judge(pages, rules, default="none").where("host = 'new.org'")
+    assert sorted(r["verdict"] for r in found.collect()) == expected
+
+
+def test_tracking_parameters_and_chance_labels_block_nothing(spark):
+    rules = [url_rules.Rule("block", "bad.com", "/"), url_rules.Rule("allow", "good.com", "/"), url_rules.Rule("block", "net", "/")]
+    track = "&".join(f"utm_{chr(97 + i)}=1" for i in range(26)) + "&ref=1&gclid=2&fbclid=3&page=4"
+    site = "&".join(f"casino_{chr(97 + i)}=1" for i in range(26))  # 30 and 26 parameters that occur together
+    urls = ([f"http://bad.com/{i}?{track}" for i in range(60)] + [f"http://good.com/{i}?{track}" for i in range(40)]
+            + [f"http://bad.com/{i}?{site}" for i in range(40)] + [f"http://good.com/{i}" for i in range(40)]
+            + [f"http://label.net/{i}" for i in range(50)] + [f"http://chance.bad.com/{i}" for i in range(5)]
+            + [f"http://new.org/1?{track}", "http://label.org/2", "http://chance.org/3", "http://new.org/4?casino_k=1"])
+    pages = spark.createDataFrame([(None, u) for u in urls], "page_id long, url string")
+    found = {r["host"] + r["path"]: r["verdict"] for r in url_rules.judge(pages, rules).where("host like '%.org'").collect()}
+    assert found == {"new.org/1": "allow", "label.org/2": "allow", "chance.org/3": "allow", "new.org/4": "block"}
+
+
 def test_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://x.org/a")], "page_id long, url string")
     assert url_rules.judge(pages.where("false"), URL_RULES).count() == 0

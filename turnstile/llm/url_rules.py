@@ -3,9 +3,13 @@
 Given rules name a host, with its subdomains, and the start of a path.  The
 URLs they judge serve as labels: FP-growth mines which combinations of URL
 tokens go with a verdict, and combinations with enough support and confidence
-become rules of their own.  Tokens that the given rules name are left out: they
-go with a verdict by definition, which says nothing about other hosts.  An index from tokens to rules finds those that
-fit a URL that no given rule judges.
+become rules of their own.  An index from tokens to rules finds those that fit a
+URL that no given rule judges.
+
+Not every token teaches something.  Those that the given rules name go with a
+verdict by definition.  Under a top-level domain that is always judged alike, so
+does every other token.  Of the rest only those count whose verdicts differ from
+the usual mix by more than chance: tracking parameters do not.
 """
 
 from __future__ import annotations
@@ -65,26 +69,51 @@ def unnamed(tokens: Column, rules: list[Rule]) -> Column:
     return F.filter(tokens, other)
 
 
+def telling_tokens(labelled: DataFrame, min_surprise: float) -> DataFrame:
+    """``(token, item)`` for the tokens of ``(tokens, verdict)`` whose count with some
+    verdict lies ``min_surprise`` standard deviations from what is usual.
+
+    Tokens that occur on exactly the same URLs share one ``item``, so that many
+    parameters of one site do not multiply into all their combinations."""
+    usual = {r["verdict"]: r["count"] for r in labelled.groupBy("verdict").count().collect()}  # one row a verdict
+    total = sum(usual.values())
+    with_verdict = [F.count_if(F.col("verdict") == v).alias(f"with_{i}") for i, v in enumerate(usual)]
+    urls = F.sum(F.xxhash64("tokens").cast("decimal(38, 0)")).alias("urls")
+    counts = (labelled.select("tokens", "verdict", F.explode("tokens").alias("token")).groupBy("token")
+              .agg(F.count("*").alias("n"), urls, *with_verdict))
+    surprising = F.lit(False)
+    for i, count in enumerate(usual.values()):
+        share = count / total
+        apart = F.abs(F.col(f"with_{i}") - F.col("n") * share)
+        surprising |= (apart > 0) & (apart >= min_surprise * F.sqrt(F.col("n") * share * (1 - share)))
+    return counts.where(surprising).select("token", F.min("token").over(Window.partitionBy("n", "urls")).alias("item"))
+
+
+def to_items(token_sets: DataFrame, telling: DataFrame) -> DataFrame:
+    """``(tokens, items)`` for the distinct ``tokens`` that have telling ones."""
+    return (token_sets.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(telling, "token")
+            .groupBy("tokens").agg(F.array_sort(F.collect_set("item")).alias("items")))
+
+
 def mine(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Rules ``(rule_no, verdict, tokens, confidence, support)`` from ``(tokens,
-    verdict)``, the surest first.  Their number is bounded by the support: at
-    most 1 / min_support combinations of each make."""
+    """Rules from ``(items, verdict)``, one struct ``mined`` each; the surest is least."""
     verdict = F.concat(F.lit("verdict:"), "verdict")
-    items = labelled.select(F.array_append("tokens", verdict).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    found = (model.associationRules.where(F.col("consequent")[0].startswith("verdict:") & (F.col("lift") > 1))
-             .select(F.substring(F.col("consequent")[0], 9, 1 << 20).alias("verdict"),
-                     F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
-    order = Window.orderBy(F.desc("confidence"), F.desc("support"), F.size("tokens"), "tokens", "verdict")
-    return found.withColumn("rule_no", F.row_number().over(order))
+    rows = labelled.select(F.array_append("items", verdict).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(rows)
+    found = model.associationRules.where(F.col("consequent")[0].startswith("verdict:") & (F.col("lift") > 1))
+    return found.select(F.struct(
+        (-F.col("confidence")).alias("doubt"), (-F.col("support")).alias("rarity"), F.size("antecedent").alias("needs"),
+        F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 9, 1 << 20).alias("verdict")).alias("mined"))
 
 
 def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url",
-          min_support: float = 0.01, min_confidence: float = 0.8, default: str = "allow") -> DataFrame:
+          min_support: float = 0.01, min_confidence: float = 0.8, min_surprise: float = 4.0,
+          default: str = "allow") -> DataFrame:
     """``(id, host, path, rule, verdict, tokens)`` for every row of ``pages``.
 
     The longest given rule that fits decides; ``rule`` names it.  Else ``rule``
-    is null and the surest mined rule that fits decides, named by ``tokens``;
+    is null and the surest mined rule that fits decides, named by ``tokens``, of
+    which each stands for all that occur on the same URLs;
     where none fits, or nothing could be mined, the verdict is ``default``.
     Null URLs and those without ``://`` have an empty host and path and fit no
     rule.  Rows may repeat and ids may be null; other columns are ignored.
@@ -100,14 +129,20 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
             .select("id", "host", "path", "url_tokens", F.col("fits.col1").alias("rule"), F.col("fits.col2").alias("given")))
     rows = stored(rows, "urls")
 
-    labelled = rows.where("given is not null").select(unnamed(F.col("url_tokens"), rules).alias("tokens"),
-                                                        F.col("given").alias("verdict"))
-    mined = stored(mine(labelled, min_support, min_confidence), "url-rules")
-    index = mined.select("rule_no", F.size("tokens").alias("needs"), F.explode("tokens").alias("token"))
-    unjudged = rows.where("given is null").select("url_tokens").distinct()
-    fitting = (unjudged.withColumn("token", F.explode("url_tokens")).join(index, "token")
-               .groupBy("url_tokens", "rule_no", "needs").count().where("count = needs")
-               .groupBy("url_tokens").agg(F.min("rule_no").alias("rule_no"))
-               .join(mined.select("rule_no", "verdict", "tokens"), "rule_no"))
-    return (rows.join(fitting, (rows["url_tokens"] == fitting["url_tokens"]) & F.col("given").isNull(), "left")
-            .select("id", "host", "path", "rule", F.coalesce("given", "verdict", F.lit(default)).alias("verdict"), "tokens"))
+    top = F.substring_index("host", ".", -1)
+    given = rows.where("given is not null").withColumn("top", top)
+    mixed = given.groupBy("top").agg(F.min("given").alias("_a"), F.max("given").alias("_b")).where("_a <> _b").select("top")
+    labelled = stored(given.join(mixed, "top").select(unnamed(F.col("url_tokens"), rules).alias("tokens"),
+                                                      F.col("given").alias("verdict")), "judged-urls")
+    telling = stored(telling_tokens(labelled, min_surprise), "url-tokens")
+    items = labelled.join(to_items(labelled, telling), "tokens", "left").select(
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"), "verdict")
+    mined = stored(mine(items, min_support, min_confidence), "url-rules")
+    index = mined.select("mined", F.explode("mined.tokens").alias("item"))
+    unjudged = to_items(rows.where("given is null").select(F.col("url_tokens").alias("tokens")), telling)
+    fitting = (unjudged.select(F.col("tokens").alias("_tokens"), F.explode("items").alias("item")).join(index, "item")
+               .groupBy("_tokens", "mined").count().where("count = mined.needs")
+               .groupBy("_tokens").agg(F.min("mined").alias("mined")))
+    return (rows.join(fitting, (rows["url_tokens"] == fitting["_tokens"]) & F.col("given").isNull(), "left")
+            .select("id", "host", "path", "rule", F.coalesce("given", "mined.verdict", F.lit(default)).alias("verdict"),
+                    F.col("mined.tokens").alias("tokens")))
