@@ -34,8 +34,16 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 
 
 def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    square = (rows ** 2).sum(axis=1)[:, None] + (pivots ** 2).sum(axis=1) - 2 * rows @ pivots.T
-    return np.sqrt(np.maximum(0, square))
+    # from the differences: sums of squares would cancel out where components are large
+    return np.stack([np.linalg.norm(rows - pivot, axis=1) for pivot in pivots], axis=1)
+
+
+def _scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Exact inner products of integer vectors.  No partial sum exceeds the product
+    of the norms, so doubles are exact up to 2^53; beyond, integers multiply."""
+    if np.linalg.norm(queries, axis=1).max() * np.linalg.norm(rows, axis=1).max() < 2 ** 52:
+        return np.rint(queries @ rows.T).astype(np.int64)
+    return queries.astype(np.int64) @ rows.astype(np.int64).T
 
 
 def _keyed(pivots: np.ndarray, width: float):
@@ -66,11 +74,13 @@ def _bounds(pivots: np.ndarray, rings: pd.DataFrame):
                 size = np.sqrt((rows ** 2).sum(axis=1))[:, None]
                 # 2 <q, x> = |q|^2 + |x|^2 - |q - x|^2, and never above |q| |x|
                 bound = np.minimum((size ** 2 + norm ** 2 - gap ** 2) / 2, size * norm)
+                # rounding errors grow with the squares that the bound is made of
+                bound += 1e-12 * (size ** 2 + norm ** 2 + to_pivot ** 2 + high ** 2) + 1e-6
                 place = np.argsort(np.argsort(-bound, axis=1, kind="stable"), axis=1)
                 n = len(rings)
                 yield pd.DataFrame({"query": np.repeat(part["id"].to_numpy(), n), "vector": np.repeat(part["vector"].to_numpy(), n),
                                     "pivot": np.tile(rings["pivot"], len(part)), "ring": np.tile(rings["ring"], len(part)),
-                                    "bound": (bound + np.abs(bound) * 1e-9 + 1e-6).ravel(), "place": place.ravel()})
+                                    "bound": bound.ravel(), "place": place.ravel()})
     return run
 
 
@@ -84,7 +94,7 @@ def _best(k: int):
         found = []
         for at in range(0, len(asked), 256):
             part = asked.iloc[at:at + 256]
-            scores = np.rint(_matrix(part["vector"]) @ rows.T).astype(np.int64)
+            scores = _scores(_matrix(part["vector"]), rows)
             for query, own in zip(part["query"], scores):
                 own = np.where(ids == query, np.iinfo(np.int64).min, own)
                 if len(own) > k:
@@ -141,11 +151,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIV
     query_parts = -(-queries.count() // PART_ROWS)
     held = (keyed.join(parts(), ["pivot", "ring"])
             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts")
-            .withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(max(0, query_parts - 1))))))
+            .withColumn("query_part", F.explode(F.expr(f"sequence(0L, {max(0, query_parts - 1)}L)"))))
     asked = (queries.mapInPandas(_bounds(centres, rings), "query long, vector array<double>, pivot long, ring long, "
                                                           "bound double, place long")
              .join(parts(), ["pivot", "ring"]).withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).drop("parts")
              .withColumn("query_part", F.pmod(F.xxhash64("query"), F.lit(max(1, query_parts)))))
+    # of one type on both sides: equal numbers of different types are dealt to different tasks
     keys = ["pivot", "ring", "part", "query_part"]
 
     def opened(some: DataFrame) -> DataFrame:
