@@ -61,6 +61,13 @@ def test_one_busy_card_day_spreads_over_tasks(spark):
     assert spread.count() > 3
 
 
+def test_ordered_scans_compute_their_rows_once(spark):
+    df = spark.range(50).selectExpr("id", "id % 3 as card", "timestamp_seconds(id * 1000) as timestamp", "id % 5 = 0 as new")
+    x = with_previous(df, "card", ("timestamp", "id"), hour_bucket(), ["id"])
+    x = with_last_marked(x, "card", ("timestamp", "id"), hour_bucket(), "new", "timestamp", "start")
+    assert x._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+
+
 def test_walk_to_root_ok_orphan_cycle(spark):
     nodes = spark.createDataFrame(
         [("1", None), ("2", "1"), ("3", "2"), ("4", "3"), ("5", "99"), ("6", "5"), ("7", "8"), ("8", "7"),
