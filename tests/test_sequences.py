@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators.hierarchy import walk_to_root
 from turnstile.operators.sequences import hour_bucket, with_last_marked, with_previous
+from turnstile.plans import activity
 
 
 def _rows(seed=7, n=400):
@@ -68,6 +69,13 @@ def test_ordered_scans_compute_their_rows_once(spark):
     assert x._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
 
 
+def test_visits_need_no_ids_and_equal_times_stay_together(spark):
+    rows = [(1, 0), (1, 0), (1, 3599), (1, 3600), (1, 3600), (1, 30000), (1, 30000), (1, 33000), (2, 3600)]
+    df = spark.createDataFrame(rows, "dm_passcard_key long, s long").selectExpr("dm_passcard_key", "timestamp_seconds(s) as timestamp")
+    got = activity._chains(df, 14400).selectExpr("dm_passcard_key", "unix_seconds(timestamp)", "unix_seconds(chain_start)").collect()
+    assert sorted(map(tuple, got)) == sorted((c, s, 30000 if s >= 30000 else 0 if c == 1 else 3600) for c, s in rows)
+
+
 def test_walk_to_root_ok_orphan_cycle(spark):
     nodes = spark.createDataFrame(
         [("1", None), ("2", "1"), ("3", "2"), ("4", "3"), ("5", "99"), ("6", "5"), ("7", "8"), ("8", "7"),

@@ -69,16 +69,16 @@ def anti_passback_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _chains(df: DataFrame, gap_seconds: int) -> DataFrame:
     """Adds ``chain_start``: rows of a card more than ``gap_seconds`` after the
-    previous one start a new chain."""
-    x = with_previous(df, "dm_passcard_key", ORDER, hour_bucket(), ["timestamp"])
+    previous one start a new chain.  Times alone decide, so ids need not follow."""
+    x = with_previous(df, "dm_passcard_key", ["timestamp"], hour_bucket(), ["timestamp"])
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     x = x.withColumn("_new", F.col("prev_timestamp").isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
-    return with_last_marked(x, "dm_passcard_key", ORDER, hour_bucket(), "_new", "timestamp", "chain_start")
+    return with_last_marked(x, "dm_passcard_key", ["timestamp"], hour_bucket(), "_new", "timestamp", "chain_start")
 
 
 def card_visit_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 14400) -> DataFrame:
     """Visits per card: passages separated by more than four hours split."""
-    f = core.facts(spark, tables_dir).select("id", "dm_passcard_key", "timestamp", "dm_gate_key", "dm_status_id")
+    f = core.facts(spark, tables_dir).select("dm_passcard_key", "timestamp", "dm_gate_key", "dm_status_id")
     s = _chains(f, gap_seconds)
     return s.groupBy("dm_passcard_key", F.col("chain_start").alias("session_start")).agg(
         F.max("timestamp").alias("session_end"), F.count("*").alias("passages"),
@@ -91,7 +91,7 @@ def denied_access_bursts(spark: SparkSession, tables_dir: str, gap_seconds: int
     """Chains of at least three denied attempts by one card, each within two
     minutes of the previous."""
     d = core.facts(spark, tables_dir).filter(F.col("dm_status_id").isin(*fx.DENIED)).select(
-        "id", "dm_passcard_key", "timestamp", "dm_gate_key")
+        "dm_passcard_key", "timestamp", "dm_gate_key")
     s = _chains(d, gap_seconds)
     return s.groupBy("dm_passcard_key", F.col("chain_start").alias("burst_start")).agg(
         F.max("timestamp").alias("burst_end"), F.count("*").alias("attempts"),
