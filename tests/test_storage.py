@@ -11,7 +11,7 @@ from frames import diff
 from turnstile.operators import dimensions as dims
 from turnstile.operators import scd
 from turnstile.plans import core, facts, warehouse
-from turnstile.sources import inbox, snapshot_csv
+from turnstile.sources import files, inbox, snapshot_csv
 from turnstile.sources import warehouse as wh
 from turnstile.streaming import jobs
 from turnstile.streaming import queries as streams
@@ -261,3 +261,11 @@ def test_drain_passes_over_bad_and_unknown_files(spark, scratch):
     assert [r["file_name"] for r in log.collect()] == ["locations/locations_1.csv"]
     unknown = spark.read.parquet(wh.table_path(f"{scratch}/wh", "landing", "inbox_unknown_folders"))
     assert [r["file_name"] for r in unknown.collect()] == ["cafes/cafes_1.csv"]
+
+
+def test_warehouse_files_are_packed(spark, scratch):
+    ids = spark.range(20000).selectExpr("sha2(string(id), 256) as id", "id % 2 as dm_date_id")
+    wh.append(ids, scratch, "target", "packed", "dm_date_id")
+    stored = [f for f in files.list_files(spark, f"{scratch}/target/packed") if f.endswith(".parquet")]
+    assert stored and all(".zstd." in f for f in stored)
+    assert sum(os.path.getsize(f"{scratch}/target/packed/{f}") for f in stored) < 20000 * 45

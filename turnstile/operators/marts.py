@@ -17,9 +17,9 @@ def gate_throughput(facts: DataFrame, bucket: str = "minute") -> DataFrame:
     """Passages per gate version and UTC time bucket (labelled by its start);
     every status counts and empty buckets have no row."""
     return (
-        facts.groupBy("dm_gate_id", F.col("dm_gate_key").cast("string").alias("gate_key"),
-                      F.date_trunc(bucket, "timestamp").alias("timestamp"))
+        facts.groupBy("dm_gate_id", "dm_gate_key", F.date_trunc(bucket, "timestamp").alias("timestamp"))
         .agg(F.count("*").alias("throughput"))
+        .withColumn("gate_key", F.col("dm_gate_key").cast("string"))
         .withColumn("dm_date_id", date_key("timestamp"))
         .select(*THROUGHPUT_COLUMNS)
     )
@@ -35,15 +35,18 @@ def gate_analysis(facts: DataFrame, throughput: DataFrame, gates: DataFrame) ->
     """Daily summary per gate: outcomes, directions, distinct cards, the
     busiest minute and the minutes over the gate version's capacity."""
     s, d = F.col("dm_status_id"), F.col("dm_direction_id")
-    daily = facts.groupBy(F.col("dm_gate_key").cast("string").alias("gate_key"), "dm_date_id").agg(
+    per_day = ["dm_gate_key", "dm_date_id"]
+    # counted apart, since a distinct count in one aggregate would move every count once for each card
+    distinct = facts.select(*per_day, "dm_passcard_key").distinct().groupBy(*per_day).agg(
+        F.count("dm_passcard_key").alias("distinct_cards"))
+    daily = facts.groupBy(*per_day).agg(
         F.count("*").alias("passages"),
         F.count_if(s.isin(*GRANTED)).alias("granted"),
         F.count_if(s.isin(*DENIED)).alias("denied"),
         F.count_if(s == 5).alias("errors"),
         F.count_if(d == 1).alias("entries"),
         F.count_if(d == 2).alias("exits"),
-        F.count_distinct("dm_passcard_key").alias("distinct_cards"),
-    )
+    ).join(distinct, per_day).withColumn("gate_key", F.col("dm_gate_key").cast("string"))
     buckets = throughput.join(capacity(gates), "dm_gate_id", "left")
     per_minute = buckets.groupBy("gate_key", "dm_date_id", "timestamp").agg(
         F.sum("throughput").alias("n"),

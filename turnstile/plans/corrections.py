@@ -63,7 +63,7 @@ def load_arrivals(spark: SparkSession, root: str, arrived: DataFrame, run_number
         since = F.timestamp_micros(F.lit(mark - lookback_hours * 3_600_000_000))
         due = F.col("timestamp").isNull() | (F.col("timestamp") > since)
     gates, cards = (warehouse.dimension_table(spark, root, e) for e in ("gate", "passcard"))
-    wh.overwrite(fx.enrich(arrived, gates, cards).withColumn("due", due), root, "staging", "fk_passage")
+    wh.overwrite(fx.enrich(arrived.select(*fx.LANDING_COLUMNS), gates, cards).withColumn("due", due), root, "staging", "fk_passage")
     staged = wh.read(spark, root, "staging", "fk_passage")
     facts, errors = fx.split_unresolved(staged.where("due"))
     errors = errors.withColumn("dm_date_id", date_key("timestamp"))

@@ -47,7 +47,7 @@ def _write_counted(rows: DataFrame, path: str) -> tuple[int, object]:
     """Writes ``rows`` by day to a new state of ``path``; returns how many there
     were and their newest time, both counted by the write."""
     seen = Observation()
-    rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("timestamp").alias("newest")).write.mode(
+    wh.writer(rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("timestamp").alias("newest"))).mode(
         "overwrite").partitionBy("dm_date_id").parquet(path)
     return seen.get["rows"], seen.get["newest"]
 
