@@ -15,6 +15,7 @@ from turnstile.operators.scd import END, START
 from turnstile.plans import core
 from turnstile.plans.places import required_levels
 from turnstile.session import scratch_dir
+from turnstile.sources import warehouse as wh
 
 REVIEW_DAY = "2026-03-31"
 REPORT_COLUMNS = ["id", "timestamp", "dm_date_id", "day_name", "status_code", "direction", "dm_gate_key", "gate_state",
@@ -42,7 +43,7 @@ def reporting_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = fx.enrich(core.passages(spark, tables_dir), core.dimension(spark, tables_dir, "gate"),
                        core.dimension(spark, tables_dir, "passcard"), gate_columns={"gate_state": "state"},
                        card_columns={"dm_security_id": "dm_security_id", "person_key": "dm_person_id"})
-    rows = staged.where(fx.error_cause().isNull())
+    rows = staged.where(fx.is_complete())
     rows = fx.lookup_as_of(rows, places_in_force(core.dimension(spark, tables_dir, "location")), fx.gate_key_text(), "gate",
                            "location_keys", "location_keys", also={"building_ids": "building_ids"})
     rows = fx.lookup_as_of(rows, core.dimension(spark, tables_dir, "person"), F.col("person_key"), "person_key",
@@ -64,7 +65,7 @@ def reporting_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_reporting_days(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to the table in ``path``, in place of the days they belong to;
     other days stay.  Rows are dealt by day, and a busy day over several files."""
-    (rows.hint("rebalance", "dm_date_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (wh.writer(rows.hint("rebalance", "dm_date_id")).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dm_date_id").parquet(path))
 
 
