@@ -269,3 +269,14 @@ def test_warehouse_files_are_packed(spark, scratch):
     stored = [f for f in files.list_files(spark, f"{scratch}/target/packed") if f.endswith(".parquet")]
     assert stored and all(".zstd." in f for f in stored)
     assert sum(os.path.getsize(f"{scratch}/target/packed/{f}") for f in stored) < 20000 * 45
+
+
+def test_lines_of_one_file_land_in_parts(spark, scratch):
+    # Made-up gate lines, as many as one task would hand to the next.
+    lines = spark.range(60_000).coalesce(1).selectExpr(
+        "'gates/gates_1772000000.csv' as file_name", "string(id) as id", "sha2(string(id), 256) as contact_information",
+        "'open' as state", "'5' as throughput")
+    loaded = warehouse.load_entity(spark, scratch, "gate", lines, "run-1")
+    assert (loaded.lines_read, loaded.dimension.count()) == (60_000, 60_000)
+    landed = files.list_files(spark, f"{scratch}/landing/dm_gate_lines/run_id=run-1")
+    assert len([name for name in landed if name.endswith(".parquet")]) > 1
