@@ -87,3 +87,16 @@ def test_walk_to_root_ok_orphan_cycle(spark):
     assert got["7"] == ("cycle", 1, "8", ["8", "7"])
     assert got["9"] == ("cycle", 2, "8", ["8", "7", "9"])
     assert got["10"] == ("cycle", 0, "10", ["10"])
+
+
+def test_distant_pairs_meet_across_hours_in_one_shuffle(spark):
+    rows = [("a", 1, "2026-03-02 08:57:00", "1"), ("b", 1, "2026-03-02 09:01:00", "2"),   # across the hour
+            ("c", 1, "2026-03-02 09:07:00", "1"),                                          # too late
+            ("d", 1, "2026-03-02 09:59:30", "1"), ("e", 1, "2026-03-02 09:59:40", None),   # unknown building between
+            ("f", 1, "2026-03-02 10:00:10", "2"), ("g", 2, "2026-03-02 10:00:20", "1"),
+            ("h", 2, "2026-03-02 10:05:20", "2")]
+    df = spark.createDataFrame(rows, "id string, dm_passcard_key long, timestamp string, building string").withColumn(
+        "timestamp", F.col("timestamp").cast("timestamp"))
+    pairs = activity.distant_pairs(df, 300)
+    assert sorted((r["first_id"], r["second_id"], r["seconds_apart"]) for r in pairs.collect()) == [("a", "b", 240.0), ("g", "h", 300.0)]
+    assert pairs._jdf.queryExecution().sparkPlan().toString().count("Window") == 1

@@ -152,17 +152,31 @@ def site_occupancy_hourly(spark: SparkSession, tables_dir: str, first_hour: str
         "hour_start", F.coalesce(F.col("occupants"), F.lit(0)).cast("long").alias("occupants"))
 
 
+def distant_pairs(granted: DataFrame, max_seconds: int) -> DataFrame:
+    """Consecutive passages of a card in different buildings, at most
+    ``max_seconds`` apart.
+
+    Passages are ordered within each hour of a card.  The last ones of an hour also
+    join the next hour, where they can only precede others, so every pair this close
+    meets in one hour, and a busy card is still spread over tasks."""
+    until = F.date_trunc("hour", F.col("timestamp") + F.make_dt_interval(secs=F.lit(max_seconds)))
+    g = granted.withColumn("hour", F.explode(F.sequence(hour_bucket(), until, F.expr("INTERVAL 1 HOUR"))))
+    before = F.lag(F.struct("id", "timestamp", "building")).over(Window.partitionBy("dm_passcard_key", "hour").orderBy(*ORDER))
+    x = g.withColumn("prev", before).filter(F.col("hour") == hour_bucket())
+    apart = (F.unix_micros("timestamp") - F.unix_micros("prev.timestamp")) / F.lit(1_000_000.0)
+    return x.filter((F.col("building") != F.col("prev.building")) & (apart <= max_seconds)).select(
+        "dm_passcard_key", F.col("prev.id").alias("first_id"), F.col("id").alias("second_id"),
+        F.col("prev.building").alias("first_building"), F.col("building").alias("second_building"),
+        apart.alias("seconds_apart"))
+
+
 def card_impossible_travel(spark: SparkSession, tables_dir: str, max_seconds: int = 300) -> DataFrame:
     """Consecutive granted passages of a card in different buildings within
     five minutes."""
     loc = core.current(core.dimension(spark, tables_dir, "location"), "flag")
-    building = loc.groupBy(F.col("dm_gate_id").alias("_gk")).agg(F.min("dm_building_id").alias("building"))
-    g = core.granted_facts(spark, tables_dir).select("id", "dm_passcard_key", "timestamp", "dm_gate_key")
-    g = g.join(building, F.col("dm_gate_key").cast("string") == F.col("_gk"), "left").drop("_gk")
-    x = with_previous(g, "dm_passcard_key", ORDER, hour_bucket(), ["id", "timestamp", "building"])
-    apart = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(1_000_000.0)
-    return x.filter(F.col("building").isNotNull() & F.col("prev_building").isNotNull()
-                    & (F.col("building") != F.col("prev_building")) & (apart <= max_seconds)).select(
-        "dm_passcard_key", F.col("prev_id").alias("first_id"), F.col("id").alias("second_id"),
-        F.col("prev_building").alias("first_building"), F.col("building").alias("second_building"),
-        apart.alias("seconds_apart"))
+    building = loc.groupBy(F.col("dm_gate_id").alias("gate_key")).agg(F.min("dm_building_id").alias("building"))
+    gates = core.dimension(spark, tables_dir, "gate").join(building, "gate_key", "left")
+    staged = fx.enrich(core.passages(spark, tables_dir), gates, core.dimension(spark, tables_dir, "passcard"),
+                       gate_columns={"building": "building"})
+    granted = staged.filter(fx.is_complete() & F.col("dm_status_id").isin(*fx.GRANTED))
+    return distant_pairs(granted.select("id", "dm_passcard_key", "timestamp", "building"), max_seconds)
