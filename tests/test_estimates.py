@@ -98,3 +98,14 @@ def test_outlier_scores_rank_a_planted_card_first(spark, data_dir, monkeypatch):
     monkeypatch.setattr(models, "card_features", lambda s, d: base.unionByName(planted))
     scored = models.card_behaviour_outliers(spark, tables_dir).orderBy(F.col("outlier_score").desc()).first()
     assert scored["dm_passcard_key"] == -1
+
+
+def test_models_resolve_passages_once(spark, scratch, monkeypatch):
+    rows = [("a", 7, 1, "2026-03-02 08:00:00"), ("b", 8, 1, "2026-03-02 18:00:00"), ("c", 7, 2, "2026-03-03 08:30:00")]
+    spark.createDataFrame(rows, "id string, dm_gate_key long, dm_passcard_key long, t string").selectExpr(
+        "*", "timestamp(t) as timestamp", "1L as dm_status_id", "20260302L as dm_date_id").write.parquet(f"{scratch}/resolved")
+    monkeypatch.setattr(models.core, "facts", lambda *_: spark.read.parquet(f"{scratch}/resolved"))
+    features = models.card_features(spark, "no tables are read beside these")
+    assert {r["dm_passcard_key"]: (r["passages"], r["gates"], r["sessions"]) for r in features.collect()} == {1: (2, 2, 2), 2: (1, 1, 1)}
+    for result in (features,):
+        assert not [f for f in result.inputFiles() if f"{scratch}/resolved" in f]

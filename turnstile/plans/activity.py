@@ -78,8 +78,12 @@ def _chains(df: DataFrame, gap_seconds: int) -> DataFrame:
 
 def card_visit_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 14400) -> DataFrame:
     """Visits per card: passages separated by more than four hours split."""
-    f = core.facts(spark, tables_dir).select("dm_passcard_key", "timestamp", "dm_gate_key", "dm_status_id")
-    s = _chains(f, gap_seconds)
+    return visits(core.facts(spark, tables_dir), gap_seconds)
+
+
+def visits(facts: DataFrame, gap_seconds: int = 14400) -> DataFrame:
+    """The visits that ``facts`` make up, one row for each."""
+    s = _chains(facts.select("dm_passcard_key", "timestamp", "dm_gate_key", "dm_status_id"), gap_seconds)
     return s.groupBy("dm_passcard_key", F.col("chain_start").alias("session_start")).agg(
         F.max("timestamp").alias("session_end"), F.count("*").alias("passages"),
         F.count_distinct("dm_gate_key").alias("gates"),

@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from turnstile.operators import facts as fx
 from turnstile.operators.dimensions import build_calendar
 from turnstile.plans import core
-from turnstile.plans.activity import card_visit_sessions
-from turnstile.session import cut_lineage
+from turnstile.plans.activity import visits
+from turnstile.session import cut_lineage, scratch_dir
+from turnstile.sources import warehouse as wh
+
+
+def _facts_once(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """These columns of the facts, stored, so that passages are resolved once however
+    often a model reads them."""
+    path = scratch_dir(spark, "model-facts")
+    wh.writer(core.facts(spark, tables_dir).select(*columns)).parquet(path)
+    return spark.read.parquet(path)
 
 
 def _date_text(d) -> str:
@@ -59,14 +68,14 @@ FEATURES = ["passages", "active_days", "gates", "denied_share", "night_share", "
 def card_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage features per card: volume, active days, gates used, share of
     denied and of night-time (00-05 UTC) passages, visits and their length."""
-    f = core.facts(spark, tables_dir)
+    f = _facts_once(spark, tables_dir, "dm_passcard_key", "dm_gate_key", "dm_status_id", "dm_date_id", "timestamp")
     base = f.groupBy("dm_passcard_key").agg(
         F.count("*").alias("passages"),
         F.count_distinct("dm_date_id").alias("active_days"),
         F.count_distinct("dm_gate_key").alias("gates"),
         F.avg(F.col("dm_status_id").isin(*fx.DENIED).cast("double")).alias("denied_share"),
         F.avg((F.hour("timestamp") < 6).cast("double")).alias("night_share"))
-    sessions = card_visit_sessions(spark, tables_dir).groupBy("dm_passcard_key").agg(
+    sessions = visits(f).groupBy("dm_passcard_key").agg(
         F.count("*").alias("sessions"),
         F.avg((F.unix_seconds("session_end") - F.unix_seconds("session_start")) / 60.0).alias("mean_session_minutes"))
     return base.join(sessions, "dm_passcard_key", "left").fillna(0, subset=["sessions", "mean_session_minutes"])
