@@ -106,6 +106,8 @@ def test_models_resolve_passages_once(spark, scratch, monkeypatch):
         "*", "timestamp(t) as timestamp", "1L as dm_status_id", "20260302L as dm_date_id").write.parquet(f"{scratch}/resolved")
     monkeypatch.setattr(models.core, "facts", lambda *_: spark.read.parquet(f"{scratch}/resolved"))
     features = models.card_features(spark, "no tables are read beside these")
+    forecast = models.gate_traffic_forecast(spark, "no tables are read beside these")
     assert {r["dm_passcard_key"]: (r["passages"], r["gates"], r["sessions"]) for r in features.collect()} == {1: (2, 2, 2), 2: (1, 1, 1)}
-    for result in (features,):
+    assert forecast.count() == 2 * 168
+    for result in (features, forecast):
         assert not [f for f in result.inputFiles() if f"{scratch}/resolved" in f]

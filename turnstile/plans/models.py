@@ -54,7 +54,7 @@ def forecast_week(profile: DataFrame, first_hour) -> DataFrame:
 def gate_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly passages per gate for the week after the last fact day,
     forecast from the weekday-by-hour profile of all earlier facts."""
-    f = core.facts(spark, tables_dir)
+    f = _facts_once(spark, tables_dir, "dm_gate_key", "timestamp")
     span = f.agg(F.min(F.to_date("timestamp")).alias("lo"), F.max(F.to_date("timestamp")).alias("hi")).first()
     profile = seasonal_profile(f, spark, span["lo"], span["hi"])
     import datetime as _dt
