@@ -49,11 +49,14 @@ def test_runs_load_count_and_miss_passages(spark, data_dir):
     assert got == want
 
 
-def test_repeated_corrections_change_nothing(spark, data_dir, scratch):
+def test_repeated_corrections_change_nothing(spark, data_dir, scratch, monkeypatch):
     tables_dir = f"{data_dir}/sf0.001"
     warehouse.refresh_warehouse_at(spark, scratch, tables_dir, "run-1")
     raw = tables.read_table(spark, tables_dir, tables.MESSAGES)
+    spread, plans = tables.spread, []
+    monkeypatch.setattr(tables, "spread", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or spread(df))
     recovered = corrections.retry_failed(spark, scratch, raw, "run-2").count()
+    assert plans and not [plan for plan in plans if "Join" in plan]  # spreading a join would run it twice
     fact = warehouse.read_table(spark, scratch, "target", "fk_passage")
     errors = warehouse.read_table(spark, scratch, "target", "error_fk_passage")
     assert recovered and fact.count() == fact.select("id").distinct().count()

@@ -181,7 +181,9 @@ def retry_failed(spark: SparkSession, root: str, raw: DataFrame, run_id: str) ->
     landed = warehouse.read_table(spark, root, "landing", "fk_passage")
     dead = jobs.read_dead_letters(spark, wh.table_path(root, "landing", "dead_letters"))
     failed = dead.select("message_id").union(landed.join(fact, "id", "left_anti").select("message_id")).distinct()
-    parsed = msg.parse_messages(tables.spread(raw.join(failed, "message_id", "left_semi")), mistyped=True)
+    # stored, since asking a plan with joins for its partitions, as spreading does, runs the joins
+    wh.overwrite(raw.join(failed, "message_id", "left_semi"), root, "staging", "failed_messages")
+    parsed = msg.parse_messages(tables.spread(wh.read(spark, root, "staging", "failed_messages")), mistyped=True)
     passages = msg.distinct_passages(msg.split_valid(parsed)[0].join(fact, "id", "left_anti"))
     staged = fx.enrich(passages, _from_the_start(warehouse.dimension_table(spark, root, "gate"), "gate_key"),
                        _from_the_start(warehouse.dimension_table(spark, root, "passcard"), "passcard_key"))
