@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.functions.packing import packed, unpacked
 from turnstile.functions.timekeys import date_key
 from turnstile.operators.facts import DENIED, GRANTED
 
@@ -17,18 +18,29 @@ def gate_throughput(facts: DataFrame, bucket: str = "minute") -> DataFrame:
     """Passages per gate version and UTC time bucket (labelled by its start);
     every status counts and empty buckets have no row."""
     return (
-        facts.groupBy("dm_gate_id", "dm_gate_key", F.date_trunc(bucket, "timestamp").alias("timestamp"))
+        facts.groupBy(packed("dm_gate_id").alias("dm_gate_id"), "dm_gate_key", F.date_trunc(bucket, "timestamp").alias("timestamp"))
         .agg(F.count("*").alias("throughput"))
+        .withColumn("dm_gate_id", unpacked("dm_gate_id"))
         .withColumn("gate_key", F.col("dm_gate_key").cast("string"))
         .withColumn("dm_date_id", date_key("timestamp"))
         .select(*THROUGHPUT_COLUMNS)
     )
 
 
+def _stated_capacity() -> Column:
+    return F.trim(F.col("throughput")).try_cast("long")
+
+
 def capacity(gates: DataFrame) -> DataFrame:
     """Per gate version, its capacity in passages per minute (null when the
     throughput cell is empty or not a number)."""
-    return gates.select("dm_gate_id", F.trim(F.col("throughput")).try_cast("long").alias("capacity"))
+    return gates.select("dm_gate_id", _stated_capacity().alias("capacity"))
+
+
+def capacities(gates: DataFrame) -> DataFrame:
+    """Per gate, a map from its versions' packed ids to their capacities."""
+    version = F.struct(packed("dm_gate_id"), _stated_capacity())
+    return gates.groupBy("gate_key").agg(F.map_from_entries(F.collect_set(version)).alias("capacities"))
 
 
 def gate_analysis(facts: DataFrame, throughput: DataFrame, gates: DataFrame) -> DataFrame:
@@ -47,10 +59,11 @@ def gate_analysis(facts: DataFrame, throughput: DataFrame, gates: DataFrame) ->
         F.count_if(d == 1).alias("entries"),
         F.count_if(d == 2).alias("exits"),
     ).join(distinct, per_day).withColumn("gate_key", F.col("dm_gate_key").cast("string"))
-    buckets = throughput.join(capacity(gates), "dm_gate_id", "left")
+    # by gate, not by version: so a gate's minutes move once for the lookup and both sums
+    buckets = throughput.select("gate_key", "dm_date_id", "timestamp", "throughput", packed("dm_gate_id").alias("_version")).join(
+        capacities(gates), "gate_key", "left")
     per_minute = buckets.groupBy("gate_key", "dm_date_id", "timestamp").agg(
-        F.sum("throughput").alias("n"),
-        F.count_if(F.col("capacity").isNotNull() & (F.col("throughput") > F.col("capacity"))).alias("over"))
+        F.sum("throughput").alias("n"), F.count_if(F.col("throughput") > F.col("capacities")[F.col("_version")]).alias("over"))
     minutes = per_minute.groupBy("gate_key", "dm_date_id").agg(
         F.max("n").alias("peak_minute"), F.sum("over").alias("minutes_over_capacity"))
     return (daily.join(minutes, ["gate_key", "dm_date_id"], "left")

@@ -9,7 +9,9 @@ tables in ``tables_dir`` first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.hashing import row_hash
@@ -109,42 +111,70 @@ def audited_incremental_loads(spark: SparkSession, tables_dir: str, cutoffs: tup
 # ------------------------------------------------------------------ late snapshots
 
 
+def changed_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The times in which a gate has another version in ``after`` than in
+    ``before``, with both versions."""
+    lasting = F.col(scd.END).isNull() | (F.col(scd.END) > F.col(scd.START))
+    names = ("old_dm_gate_id", "new_dm_gate_id")
+    starts = [gates.where(lasting).select("gate_key", scd.START, F.col("dm_gate_id").alias(name)) for gates, name in zip((before, after), names)]
+    by_gate = Window.partitionBy("gate_key").orderBy(scd.START)
+    met = starts[0].join(starts[1], ["gate_key", scd.START], "full")
+    return met.select("gate_key", scd.START, F.lead(scd.START).over(by_gate).alias(scd.END),
+                      *[F.last(name, ignorenulls=True).over(by_gate).alias(name) for name in names]).where(
+        ~F.col(names[0]).eqNullSafe(F.col(names[1])))
+
+
 def apply_late_gates(spark: SparkSession, root: str, lines: DataFrame, run_id: str) -> DataFrame:
     """Load gate snapshot lines older than others already loaded.
 
     The gate history is built anew from all landed lines, as if the files had
-    come in order; versions that keep their start keep their id.  Passages of the
-    gates in ``lines`` are resolved again, and the days of those whose version
-    changes are rebuilt with their marts.  Returns these passages with the old
-    and the new version; loading the same lines again returns none.
+    come in order; versions that keep their start keep their id.  Stored passages
+    from the times in which a gate's version changes get the new one, or leave the
+    error table, and the marts of their days are rebuilt.  Returns these passages
+    with the old and the new version; loading the same lines again returns none.
     """
     spec = dims.SPECS["gate"]
-    before = warehouse.dimension_table(spark, root, "gate")
     warehouse.enforce_required(lines, "gate")
     wh.append(lines.withColumn("run_id", F.lit(run_id)), root, "landing", "dm_gate_lines", "run_id")
     landed = wh.read(spark, root, "landing", "dm_gate_lines").drop("run_id")
     versions = scd.apply_snapshots(scd.stage_lines(landed, spec), spec)
     wh.overwrite(versions.select(*dims.table_columns("gate"), "opened_by"), root, "staging", "dm_gate_rebuilt")
     rebuilt = wh.read(spark, root, "staging", "dm_gate_rebuilt")
+    wh.overwrite(changed_versions(warehouse.dimension_table(spark, root, "gate"), rebuilt), root, "staging", "gate_changes")
+    changes = wh.read(spark, root, "staging", "gate_changes")
+    # stored by themselves, the keys are small enough to pick passages without moving these
+    wh.overwrite(changes.select(F.col("gate_key").alias("_gate")).distinct(), root, "staging", "changed_gates")
+    keys = wh.read(spark, root, "staging", "changed_gates")
+
+    def of_changed(passages: DataFrame) -> DataFrame:
+        """The passages of gates that change, with both versions if they change at the time."""
+        own = passages.join(keys, fx.gate_key_text() == F.col("_gate"), "left_semi")
+        return fx.lookup_as_of(own, changes, fx.gate_key_text(), "gate_key", "new_dm_gate_id", "new_dm_gate_id",
+                               also={"_before": "old_dm_gate_id", "_since": scd.START})
 
-    columns = ["id", "dm_gate_key", "timestamp"]
+    fact = warehouse.read_table(spark, root, "target", "fk_passage")
     errors = warehouse.read_table(spark, root, "target", "error_fk_passage")
-    failed = fx.lookup_as_of(errors, before, fx.gate_key_text(), "gate_key", "dm_gate_id", "found").select(
-        *columns, F.when(F.col("cause") != "unresolved_gate", F.col("found")).alias("old_dm_gate_id"))
-    held = warehouse.read_table(spark, root, "target", "fk_passage").select(
-        *columns, F.col("dm_gate_id").alias("old_dm_gate_id")).unionByName(failed)
-    late = lines.select(F.col("id").alias("_gate")).distinct()
-    held = held.join(late, fx.gate_key_text() == F.col("_gate"), "left_semi")
-    moved = fx.lookup_as_of(held, rebuilt, fx.gate_key_text(), "gate_key", "dm_gate_id", "new_dm_gate_id").where(
-        ~F.col("old_dm_gate_id").eqNullSafe(F.col("new_dm_gate_id")))
-    wh.overwrite(moved, root, "staging", "gate_corrections")
+    first_day = changes.agg(date_key(F.min(scd.START))).first()[0]
+    columns = ["id", "dm_gate_key", "timestamp"]
+    held = of_changed(fact.where(F.col("dm_date_id") >= F.lit(first_day)).select(*columns, "dm_gate_id")).withColumnRenamed("dm_gate_id", "old_dm_gate_id")
+    failed = of_changed(errors.select(*columns, "cause")).withColumn("old_dm_gate_id", F.when(F.col("cause") != "unresolved_gate", F.col("_before")))
+    columns += ["old_dm_gate_id", "new_dm_gate_id"]
+    moved = held.where("_since is not null").select(*columns).unionByName(failed.where("_since is not null").select(*columns))
+    wh.overwrite(moved.where(~F.col("old_dm_gate_id").eqNullSafe(F.col("new_dm_gate_id"))), root, "staging", "gate_corrections")
     moved = wh.read(spark, root, "staging", "gate_corrections")
 
-    wh.write_versioned(rebuilt, root, "target", "dm_gate")
     days = [r[0] for r in moved.select(date_key("timestamp")).distinct().collect()]
     if days:
-        warehouse.load_fact(spark, root, run_id, days=days)
-        _refresh_marts(spark, root)
+        # The history is stored after the passages: a repeated load finds what a stopped one left.
+        facts = fact.where(F.col("dm_date_id").isin(*days))
+        others = facts.join(keys, fx.gate_key_text() == F.col("_gate"), "left_anti")
+        corrected = of_changed(facts).withColumn("dm_gate_id", F.coalesce("new_dm_gate_id", "dm_gate_id"))
+        retried = fx.enrich(errors.where(F.col("dm_date_id").isin(*days)).select(*fx.LANDING_COLUMNS), rebuilt,
+                            warehouse.dimension_table(spark, root, "passcard"))
+        rows = [part.select(*fx.FACT_COLUMNS) for part in (others, corrected, retried)]
+        warehouse.store_resolved(reduce(DataFrame.unionByName, rows), root, run_id, days)
+    wh.write_versioned(rebuilt, root, "target", "dm_gate")
+    _refresh_marts(spark, root)
     return moved
 
 
