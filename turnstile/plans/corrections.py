@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.hashing import row_hash
+from turnstile.functions.packing import packed, unpacked
 from turnstile.functions.timekeys import date_key, export_epoch
 from turnstile.operators import dimensions as dims
 from turnstile.operators import facts as fx
@@ -71,9 +72,15 @@ def load_arrivals(spark: SparkSession, root: str, arrived: DataFrame, run_number
     errors = errors.withColumn("dm_date_id", date_key("timestamp"))
 
     warehouse.log_touched_days(facts, root, run_id)
-    stored = warehouse.read_table(spark, root, "target", "fk_passage").select("id", "dm_date_id")
+    # Only ids meet, on days that the run has.  Stored, those found again are few and meet the facts without moving these.
+    touched = [r[0] for r in facts.select("dm_date_id").distinct().collect()]
+    stored = warehouse.read_table(spark, root, "target", "fk_passage").where(F.col("dm_date_id").isin(*touched))
+    ids = [rows.select(packed("id").alias("_id"), F.col("dm_date_id").alias("_day")) for rows in (facts, stored)]
+    wh.overwrite(ids[0].join(ids[1], ["_id", "_day"], "left_semi"), root, "staging", "stored_again")
+    again = wh.read(spark, root, "staging", "stored_again").select(unpacked("_id").alias("id"), F.col("_day").alias("dm_date_id"))
+    facts = facts.join(again, ["id", "dm_date_id"], "left_anti")
     failed = warehouse.read_table(spark, root, "target", "error_fk_passage").select("id")
-    wh.append(facts.join(stored, ["id", "dm_date_id"], "left_anti"), root, "target", "fk_passage", "dm_date_id")
+    wh.append(facts, root, "target", "fk_passage", "dm_date_id")
     wh.append(errors.join(failed, "id", "left_anti"), root, "target", "error_fk_passage", "dm_date_id")
     _refresh_marts(spark, root)
 
