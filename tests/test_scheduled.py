@@ -38,9 +38,13 @@ def test_a_stop_between_counting_and_moving_loses_nothing(spark, data_dir, scrat
         return move(session, src, dst)
 
     monkeypatch.setattr(scheduled.files, "move", stops_once)
+    plans, write = [], scheduled._write_counted
+    monkeypatch.setattr(scheduled, "_write_counted", lambda rows, path: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or write(rows, path))
     scheduled.run_with_stops(spark, scratch, tables_dir, (), ("in the middle",))
     facts = warehouse.read_table(spark, scratch, "target", "fk_passage")
     counted = scheduled.attempts(spark, scratch).agg(F.sum("facts"), F.max("attempt")).first()
     assert tuple(counted) == (facts.count(), 2) and facts.count() == facts.select("id").distinct().count()
     audit = wh.read(spark, scratch, "landing", "load_audit").where("outcome = 'fact'").first()
     assert audit["rows"] == facts.count()
+    assert plans and not [plan for plan in plans if "Join" in plan]  # facts and errors come from one lookup

@@ -88,7 +88,9 @@ def load_batch(arrived: DataFrame, root: str, run_number: int, lookback_hours: i
     since = None if mark is None else F.timestamp_micros(F.lit(mark - lookback_hours * 3_600_000_000))
     due = arrived if since is None else arrived.where(F.col("timestamp").isNull() | (F.col("timestamp") > since))
     gates, cards = (warehouse.dimension_table(spark, root, e) for e in ("gate", "passcard"))
-    found = fx.split_unresolved(fx.enrich(due, gates, cards))
+    if not {"facts", "errors"} <= done.keys():
+        wh.overwrite(fx.enrich(due.select(*fx.LANDING_COLUMNS), gates, cards), root, "staging", "fk_passage")
+    found = fx.split_unresolved(wh.read(spark, root, "staging", "fk_passage"))
     for step, rows in zip(("facts", "errors"), found):
         path = f"{wh.table_path(root, 'staging', TABLE[step])}_run_{run_number}"
         if step not in done:
