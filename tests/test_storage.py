@@ -102,7 +102,7 @@ def test_drain_resumes_and_matches_batch_load(spark, data_dir, scratch):
     assert diff(loaded, batch, list(batch.columns)) is None
 
 
-def test_incremental_fact_and_marts_equal_full_rebuild(spark, data_dir, scratch):
+def test_incremental_fact_and_marts_equal_full_rebuild(spark, data_dir, scratch, monkeypatch):
     tables_dir = f"{data_dir}/sf0.001"
     root = f"{scratch}/wh"
     warehouse.ensure_layout(spark, root)
@@ -132,6 +132,14 @@ def test_incremental_fact_and_marts_equal_full_rebuild(spark, data_dir, scratch)
     # A repeated load finds nothing new.
     warehouse.load_fact(spark, root, "r3", lookback_hours=24)
     assert warehouse.read_table(spark, root, "target", "fk_passage").count() == len(want)
+    # Neither does a rebuilt day, whose messages move once.
+    plans, distinct = [], warehouse.msg.distinct_passages
+    monkeypatch.setattr(warehouse.msg, "distinct_passages", lambda rows: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or distinct(rows))
+    warehouse.load_fact(spark, root, "r4", days=[20260310])
+    assert plans and "Join" not in plans[0]
+    rebuilt = warehouse.read_table(spark, root, "target", "fk_passage").toPandas()
+    assert diff(rebuilt, want, list(want.columns)) is None
 
 
 def test_ingest_stream_restart_gives_one_run_result(spark, data_dir, scratch):
